@@ -200,3 +200,9 @@ def account_counts(profiles: DataFrame, repos: DataFrame, languages: DataFrame)
             .join(repo_n, "username", "left").join(lang_n, "username", "left")
             .select("username", F.coalesce("repos", zero).alias("repos"),
                     F.coalesce("language_rows", zero).alias("language_rows")))
+
+
+def profile_store_rows(profiles: DataFrame) -> DataFrame:
+    """Normalised profiles shaped as profile-store rows (``loaded_at`` = fetch time)."""
+    return profiles.select("username", "name", "bio", "public_repos", "followers", "following",
+                           "created_at", "location", "company", F.col("fetched_at").alias("loaded_at"))

@@ -9,7 +9,6 @@ scored on, and production runs pass their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hiresight.operators import ingest, quality, scoring
 from hiresight.session import job_dir
@@ -125,12 +124,6 @@ def score_developer_accounts(spark: SparkSession, data_dir: str, as_of: str = AS
     return storage.read_published(spark, f"{out}/scores")
 
 
-def store_rows_from_profiles(profiles: DataFrame) -> DataFrame:
-    """Normalised profiles shaped as profile-store rows (``loaded_at`` = fetch time)."""
-    return profiles.select("username", "name", "bio", "public_repos", "followers", "following",
-                           "created_at", "location", "company", F.col("fetched_at").alias("loaded_at"))
-
-
 def upsert_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest fetched profiles into the profile store ``dev_profiles``.
 
@@ -139,7 +132,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     out = output_dir or job_dir(spark, "profile_store")
     store = read_table(spark, data_dir, "dev_profiles")
-    batch = store_rows_from_profiles(normalize_profiles(spark, data_dir))
+    batch = ingest.profile_store_rows(normalize_profiles(spark, data_dir))
     merged = storage.upsert_by_key(store, batch, ["username"], "loaded_at")
     storage.publish(merged, out)
     return storage.read_published(spark, out)
