@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from hiresight.functions.numeric import percent, round1
 from hiresight.schemas import HIRED, OFFERED
 
+HLL_LG_K = 16  # log2 of the sketch bucket count of approximate distinct counts
+
 
 def dedupe_log(transitions: DataFrame) -> DataFrame:
     """One row per log ``id`` (repeated deliveries are identical copies)."""
@@ -63,16 +65,24 @@ def funnel_conversion(transitions: DataFrame, candidates: DataFrame) -> DataFram
             .drop("_order"))
 
 
+def approx_distinct(column: str, lg_config_k: int = HLL_LG_K) -> Column:
+    """Distinct-count estimate from a mergeable HyperLogLog sketch.
+
+    The sketch is a compact binary buffer merged map-side, so partial
+    aggregation stays cheap; with 2^16 buckets the relative standard error is
+    about 0.4%, keeping estimates well within 2% of the exact count.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k))
+
+
 def approx_funnel_conversion(transitions: DataFrame, candidates: DataFrame,
-                             rsd: float = 0.005) -> DataFrame:
-    """:func:`funnel_conversion` with HyperLogLog++ distinct counts.
+                             lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """:func:`funnel_conversion` with sketch-based distinct counts.
 
-    ``rsd`` is the relative standard deviation of each estimate; the default
-    keeps every row well within 2% of the exact count. The denominator stays
-    exact.
+    The denominator (applicant rows) stays exact.
     """
     per_stage = transitions.groupBy("stage_name").agg(
-        F.approx_count_distinct("candidate_id", rsd).alias("candidates_at_stage"),
+        approx_distinct("candidate_id", lg_config_k).alias("candidates_at_stage"),
         F.min("stage_order").alias("_order"),
     )
     return (per_stage
@@ -104,18 +114,17 @@ def department_stage_heatmap(transitions: DataFrame, candidates: DataFrame) -> D
 
 
 def approx_department_stage_heatmap(transitions: DataFrame, candidates: DataFrame,
-                                    rsd: float = 0.005) -> DataFrame:
-    """Department x stage heatmap with approximate distinct applicant counts.
+                                    lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """Department x stage heatmap with sketch-estimated distinct applicant counts.
 
-    The log is joined to applicants row by row (no exact pre-distinct step);
-    each cell's count is a HyperLogLog++ estimate.
+    The log is first reduced to (applicant, stage name) pairs map-side, as in
+    :func:`department_stage_heatmap`, so a hot applicant id cannot overload
+    the join; each cell's count is then a mergeable sketch estimate.
     """
-    applicants = candidates.select(F.col("id").alias("candidate_id"), "department")
-    return (transitions.select("candidate_id", "stage_name", "stage_order")
-            .join(applicants, "candidate_id")
+    return (_applicant_stages(transitions, candidates)
             .groupBy("department", "stage_name")
-            .agg(F.approx_count_distinct("candidate_id", rsd).alias("candidate_count"),
-                 F.min("stage_order").alias("_order"))
+            .agg(approx_distinct("candidate_id", lg_config_k).alias("candidate_count"),
+                 F.min("_order").alias("_order"))
             .orderBy("department", "_order", "stage_name")
             .drop("_order"))
 
