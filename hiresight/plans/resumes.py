@@ -118,7 +118,8 @@ def write_ranking(ranked: DataFrame, screened: DataFrame, output_dir: str) -> Da
     path = f"{output_dir}/{RANKING_FOLDER}"
     write_csv(screening.ranking_rows(ranked, screened), path)
     spark = ranked.sparkSession
-    return read_csv(spark, path, RANKING_SCHEMA, keep_empty_strings=True)
+    text = tuple(f.name for f in RANKING_SCHEMA.fields if isinstance(f.dataType, T.StringType))
+    return read_csv(spark, path, RANKING_SCHEMA, non_null_text=text)
 
 
 def export_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
