@@ -28,9 +28,16 @@ from hiresight.schemas import HIRED, OFFERED
 HLL_LG_K = 16  # log2 of the sketch bucket count of approximate distinct counts
 
 
-def dedupe_log(transitions: DataFrame) -> DataFrame:
-    """One row per log ``id`` (repeated deliveries are identical copies)."""
-    return transitions.dropDuplicates(["id"])
+def dedupe_log(transitions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per log ``id``, keeping ``id`` and ``columns``.
+
+    Repeated deliveries are identical copies, so a hash ``distinct`` over the
+    projected columns equals de-duplication by id, without the sort-based
+    ``first()`` aggregate that ``dropDuplicates(["id"])`` plans, and the
+    shuffle carries only the needed columns.
+    """
+    keep = ["id"] + [c for c in (columns or transitions.columns) if c != "id"]
+    return transitions.select(*keep).distinct()
 
 
 def _is_hired() -> Column:
@@ -186,7 +193,7 @@ def stage_pair_stats(transitions: DataFrame) -> DataFrame:
     max(b) - min(a). Products are DECIMAL(38,0) so a hot applicant cannot
     overflow them.
     """
-    stats = _stage_stats(dedupe_log(transitions))
+    stats = _stage_stats(dedupe_log(transitions, ["candidate_id", "stage_order", "stage_name", "entered_date"]))
     a = stats.select(*[F.col(c).alias(f"a_{c}") for c in stats.columns])
     b = stats.select(*[F.col(c).alias(f"b_{c}") for c in stats.columns])
     joined = a.join(b, (F.col("a_candidate_id") == F.col("b_candidate_id"))

@@ -31,7 +31,7 @@ def ranked_history(transitions: DataFrame, candidates: DataFrame,
     Positions at or past ``stages`` are dropped (Spark pushes this limit below
     the window's shuffle as a per-group limit).
     """
-    known = dedupe_log(transitions).join(
+    known = dedupe_log(transitions, ["candidate_id", "stage_order", "entered_date"]).join(
         candidates.select(F.col("id").alias("candidate_id")), "candidate_id", "left_semi")
     order = Window.partitionBy("candidate_id").orderBy(
         F.col("stage_order").asc(), F.col("entered_date").asc_nulls_last(), F.col("id").asc())

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from hiresight.functions.text import candidate_name, first_email
 from hiresight.operators import screening
-from hiresight.session import ensure_checkpoint_dir, job_dir
+from hiresight.session import job_dir
 from hiresight.sources import resumes as files
 from hiresight.sources.csv_export import read_csv, write_csv
 from hiresight.sources.tables import read_table
@@ -94,8 +94,7 @@ def rank_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    screened = screen_resumes(spark, data_dir)
-    return screening.coverage_summary(screening.rank_resumes(screened), screened)
+    return screening.coverage_summary(screening.ranked_records(screen_resumes(spark, data_dir)))
 
 
 def match_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +112,11 @@ def screen_single_file(spark: SparkSession, path: str) -> DataFrame:
     return screening.match_result_json(screening.screen_resumes(listed))
 
 
-def write_ranking(ranked: DataFrame, screened: DataFrame, output_dir: str) -> DataFrame:
-    """Write the ranking CSV folder under ``output_dir`` and read it back typed."""
+def write_ranking(ranked: DataFrame, output_dir: str) -> DataFrame:
+    """Write the ranking CSV folder of ranked records under ``output_dir`` and
+    read it back typed."""
     path = f"{output_dir}/{RANKING_FOLDER}"
-    write_csv(screening.ranking_rows(ranked, screened), path)
+    write_csv(screening.ranking_rows(ranked), path)
     spark = ranked.sparkSession
     text = tuple(f.name for f in RANKING_SCHEMA.fields if isinstance(f.dataType, T.StringType))
     return read_csv(spark, path, RANKING_SCHEMA, non_null_text=text)
@@ -124,22 +124,19 @@ def write_ranking(ranked: DataFrame, screened: DataFrame, output_dir: str) -> Da
 
 def export_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the screened resumes and write the eleven-column ranking CSV."""
-    screened = screen_resumes(spark, data_dir)
-    return write_ranking(screening.rank_resumes(screened), screened, output_dir or job_dir(spark, "screening"))
+    ranked = screening.ranked_records(screen_resumes(spark, data_dir))
+    return write_ranking(ranked, output_dir or job_dir(spark, "screening"))
 
 
 def screen_resume_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole screening job: list, extract, score, rank and write the ranking CSV.
 
     A file that fails becomes an error row ranked with the other zeros; the
-    batch never stops. The screening records are checkpointed once (shared
-    checkpoint folder) so ranking, the CSV and the returned rows all see the
-    same extraction. Returns rank plus the record without the error message.
+    batch never stops. Ranking materialises the records once (shared
+    checkpoint folder), so the CSV and the returned rows come from the same
+    extraction. Returns rank plus the record without the error message.
     """
-    ensure_checkpoint_dir(spark)
-    screened = screen_resumes(spark, data_dir).checkpoint(eager=True)
-    ranked = screening.rank_resumes(screened)
-    write_ranking(ranked, screened, output_dir or job_dir(spark, "screening"))
-    return (ranked.select("rank", "file").join(screened, "file")
-            .select("rank", "file", "name", "email", "match_score", "max_score", "match_pct",
-                    *screening.record_list_columns()))
+    ranked = screening.ranked_records(screen_resumes(spark, data_dir))
+    write_ranking(ranked, output_dir or job_dir(spark, "screening"))
+    return ranked.select("rank", "file", "name", "email", "match_score", "max_score", "match_pct",
+                         *screening.record_list_columns())

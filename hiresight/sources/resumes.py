@@ -131,12 +131,28 @@ def extract_pdf_text(listed: DataFrame, extract_pages: PageExtractor = pdf_page_
     return pdfs.mapInPandas(_pdf_batches(extract_pages), PDF_RESULT)
 
 
+def spread_files(listed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread file rows over at least ``partitions`` tasks (default: all cores).
+
+    Screening is CPU-bound per file; a landed listing stored in few row groups
+    would otherwise leave most cores idle. Inputs already split that finely are
+    left as they are (no shuffle).
+    """
+    if listed.isStreaming:
+        return listed
+    target = partitions or listed.sparkSession.sparkContext.defaultParallelism
+    if listed.rdd.getNumPartitions() >= target:
+        return listed
+    return listed.repartition(target, "path")
+
+
 def screened_texts(listed: DataFrame, extract_pages: PageExtractor = pdf_page_texts) -> DataFrame:
     """Screened text of every listed file: ``file, text, error``.
 
     Text files always have text; a PDF has its text layer, or NULL text and an
     error message when it cannot be read.
     """
+    listed = spread_files(listed)
     texts = decode_resume_text(listed).select("file", "text", F.lit(None).cast("string").alias("error"))
     pdfs = extract_pdf_text(listed, extract_pages).select("file", "text", "error")
     return texts.unionByName(pdfs)
