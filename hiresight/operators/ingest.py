@@ -206,3 +206,102 @@ def profile_store_rows(profiles: DataFrame) -> DataFrame:
     """Normalised profiles shaped as profile-store rows (``loaded_at`` = fetch time)."""
     return profiles.select("username", "name", "bio", "public_repos", "followers", "following",
                            "created_at", "location", "company", F.col("fetched_at").alias("loaded_at"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what ingestion returns; tests compare them.
+
+
+def _sql_int(json_expr: str, field: str) -> str:
+    """A JSON integer field as INTEGER, NULL for any other JSON type."""
+    return (f"CASE WHEN json_type({json_expr}, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST({json_expr}->>'$.{field}' AS INTEGER) END")
+
+
+DEVELOPER_TABLES_CTES = f"""
+profile_usable AS (
+  SELECT DISTINCT requested, run_id, fetched_at, body FROM profile_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND length(body->>'$.login') > 0),
+profile_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY body->>'$.login'
+                               ORDER BY fetched_at DESC, run_id DESC, requested DESC) AS rn
+  FROM profile_usable),
+profiles AS (
+  SELECT body->>'$.login' AS username, body->>'$.name' AS name, body->>'$.bio' AS bio,
+         coalesce({_sql_int('body', 'public_repos')}, 0) AS public_repos,
+         coalesce({_sql_int('body', 'followers')}, 0) AS followers,
+         coalesce({_sql_int('body', 'following')}, 0) AS following,
+         body->>'$.created_at' AS created_at, body->>'$.location' AS location, body->>'$.company' AS company,
+         run_id, fetched_at
+  FROM profile_ranked WHERE rn = 1),
+pages AS (
+  SELECT DISTINCT lower(requested) AS requested_key, run_id, page,
+         CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' THEN body END AS items
+  FROM repo_pages WHERE page BETWEEN 1 AND 3),
+page_sizes AS (SELECT *, coalesce(json_array_length(items), -1) AS n FROM pages),
+kept_pages AS (
+  SELECT p.* FROM page_sizes p
+  WHERE p.n >= 1 AND p.page - 1 = (SELECT count(*) FROM page_sizes q
+                                   WHERE q.requested_key = p.requested_key AND q.run_id = p.run_id
+                                     AND q.page < p.page AND q.n = 100)),
+elements AS (
+  SELECT requested_key, run_id, page, CAST(i + 1 AS INTEGER) AS pos, json_extract(items, '$[' || i || ']') AS item
+  FROM kept_pages, range(CAST(kept_pages.n AS BIGINT)) t(i)),
+repos_all AS (
+  SELECT requested_key, run_id, page, pos, item->>'$.name' AS repo_name,
+         coalesce(substring(item->>'$.description', 1, 200), '') AS description,
+         item->>'$.language' AS language,
+         coalesce({_sql_int('item', 'stargazers_count')}, 0) AS stars,
+         coalesce({_sql_int('item', 'forks_count')}, 0) AS forks,
+         coalesce({_sql_int('item', 'open_issues_count')}, 0) AS open_issues,
+         coalesce({_sql_int('item', 'size')}, 0) AS size_kb,
+         item->>'$.created_at' AS created_at, item->>'$.updated_at' AS updated_at, item->>'$.pushed_at' AS pushed_at
+  FROM elements
+  WHERE NOT coalesce(json_type(item, '$.fork') = 'BOOLEAN' AND item->>'$.fork' = 'true', false)),
+first_repos AS (
+  SELECT requested_key, run_id, repo_name, page, pos,
+         CAST(row_number() OVER (PARTITION BY requested_key, run_id ORDER BY page, pos) AS INTEGER) AS repo_rank
+  FROM repos_all QUALIFY repo_rank <= 10),
+lang_usable AS (
+  SELECT DISTINCT lower(requested) AS requested_key, run_id, repo_name, body FROM language_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+lang_typed AS (
+  SELECT requested_key, run_id, repo_name, language,
+         json_type(body, '$."' || language || '"') AS t,
+         TRY_CAST(json_extract_string(body, '$."' || language || '"') AS BIGINT) AS bytes
+  FROM (SELECT *, unnest(json_keys(body)) AS language FROM lang_usable)),
+lang_good AS (
+  SELECT * FROM lang_typed l
+  WHERE NOT EXISTS (SELECT 1 FROM lang_typed b WHERE b.requested_key = l.requested_key AND b.run_id = l.run_id
+                    AND b.repo_name = l.repo_name AND b.t NOT IN ('BIGINT', 'UBIGINT'))),
+language_shares AS (
+  SELECT requested_key, run_id, repo_name, language, bytes,
+         round_even(100e0 * bytes / CASE WHEN total = 0 THEN 1 ELSE total END, 1) AS percentage
+  FROM (SELECT *, sum(bytes) OVER (PARTITION BY requested_key, run_id, repo_name) AS total FROM lang_good)),
+fetches AS (SELECT lower(username) AS requested_key, run_id, username FROM profiles),
+repos AS (
+  SELECT f.username, r.repo_name, r.stars, r.forks, r.pushed_at
+  FROM repos_all r JOIN fetches f USING (requested_key, run_id)),
+languages AS (
+  SELECT f.username, s.repo_name, s.language, s.bytes, s.percentage
+  FROM language_shares s JOIN fetches f USING (requested_key, run_id)
+  WHERE EXISTS (SELECT 1 FROM first_repos fr WHERE fr.requested_key = s.requested_key AND fr.run_id = s.run_id
+                AND fr.repo_name = s.repo_name))
+"""
+
+NORMALIZE_PROFILES_SQL = f"WITH {DEVELOPER_TABLES_CTES} SELECT * FROM profiles"
+ASSEMBLE_PAGES_SQL = (f"WITH {DEVELOPER_TABLES_CTES} "
+                      "SELECT requested_key, run_id, page, pos, item->>'$.name' AS name FROM elements")
+NORMALIZE_REPOS_SQL = f"WITH {DEVELOPER_TABLES_CTES} SELECT * FROM repos_all"
+FIRST_REPOS_PER_USER_SQL = f"WITH {DEVELOPER_TABLES_CTES} SELECT * FROM first_repos"
+LANGUAGE_SHARES_SQL = f"WITH {DEVELOPER_TABLES_CTES} SELECT * FROM language_shares"
+INGEST_ACCOUNTS_SQL = f"""WITH {DEVELOPER_TABLES_CTES}
+SELECT p.username,
+       (SELECT count(*) FROM repos r WHERE r.username = p.username) AS repos,
+       (SELECT count(*) FROM languages l WHERE l.username = p.username) AS language_rows
+FROM profiles p"""
+UPSERT_BY_KEY_SQL = f"""WITH {DEVELOPER_TABLES_CTES}
+SELECT username, name, bio, public_repos, followers, following, created_at, location, company,
+       fetched_at AS loaded_at FROM profiles
+UNION ALL
+SELECT d.* FROM dev_profiles d WHERE d.username NOT IN (SELECT username FROM profiles)"""

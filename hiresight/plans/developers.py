@@ -58,13 +58,14 @@ def ingest_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
     the published tables.
     """
     out = output_dir or job_dir(spark, "developer_tables")
-    profiles, repos, languages = developer_tables(spark, data_dir)
-    storage.publish(profiles, f"{out}/profiles")
-    storage.publish(repos, f"{out}/repos")
-    storage.publish(languages, f"{out}/languages")
-    return ingest.account_counts(storage.read_published(spark, f"{out}/profiles"),
-                                 storage.read_published(spark, f"{out}/repos"),
-                                 storage.read_published(spark, f"{out}/languages"))
+    return ingest.account_counts(*publish_developer_tables(spark, data_dir, out))
+
+
+def publish_developer_tables(spark: SparkSession, data_dir: str, out: str) -> list[DataFrame]:
+    """Publish profiles, repos and languages under ``out``; return them read back."""
+    names = ("profiles", "repos", "languages")
+    return [storage.publish_and_read(table, f"{out}/{name}")
+            for name, table in zip(names, developer_tables(spark, data_dir))]
 
 
 def check_developer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +119,8 @@ def score_developer_accounts(spark: SparkSession, data_dir: str, as_of: str = AS
     no usable profile it is published empty. Returns the published table.
     """
     out = output_dir or job_dir(spark, "developer_tables")
-    ingest_accounts(spark, data_dir, out)
-    tables = [storage.read_published(spark, f"{out}/{name}") for name in ("profiles", "repos", "languages")]
-    storage.publish(scoring.developer_scores(*tables, as_of), f"{out}/scores")
-    return storage.read_published(spark, f"{out}/scores")
+    tables = publish_developer_tables(spark, data_dir, out)
+    return storage.publish_and_read(scoring.developer_scores(*tables, as_of), f"{out}/scores")
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,6 +132,4 @@ def upsert_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = N
     out = output_dir or job_dir(spark, "profile_store")
     store = read_table(spark, data_dir, "dev_profiles")
     batch = ingest.profile_store_rows(normalize_profiles(spark, data_dir))
-    merged = storage.upsert_by_key(store, batch, ["username"], "loaded_at")
-    storage.publish(merged, out)
-    return storage.read_published(spark, out)
+    return storage.publish_and_read(storage.upsert_by_key(store, batch, ["username"], "loaded_at"), out)

@@ -48,10 +48,8 @@ def seed_funnel_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = output_dir or job_dir(spark, "funnel_tables")
     applicants, stages = seeded_tables(read_table(spark, data_dir, "stage_transitions"),
                                        read_table(spark, data_dir, "candidates"))
-    storage.publish(applicants, f"{out}/candidates")
-    storage.publish(stages, f"{out}/stage_transitions")
-    written_applicants = storage.read_published(spark, f"{out}/candidates")
-    written_stages = storage.read_published(spark, f"{out}/stage_transitions")
+    written_applicants = storage.publish_and_read(applicants, f"{out}/candidates")
+    written_stages = storage.publish_and_read(stages, f"{out}/stage_transitions")
     storage.publish(funnel.table_counts(written_applicants, written_stages), f"{out}/table_counts")
     storage.publish(funnel.stage_distribution(written_applicants), f"{out}/stage_distribution")
     return written_stages

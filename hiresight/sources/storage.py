@@ -53,16 +53,27 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
+def read_version(spark: SparkSession, root: str, version: str, fmt: str = "parquet",
+                 schema: T.StructType | None = None) -> DataFrame:
+    """One published version of the table at ``root``."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{root.rstrip('/')}/{version}")
+
+
 def read_published(spark: SparkSession, root: str, fmt: str = "parquet",
                    schema: T.StructType | None = None) -> DataFrame:
     """The latest published version of the table at ``root``."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no published table at {root}")
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(f"{root.rstrip('/')}/{version}")
+    return read_version(spark, root, version, fmt, schema)
+
+
+def publish_and_read(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
+    """Publish ``df`` at ``root`` and return the version just written, read back."""
+    return read_version(df.sparkSession, root, publish(df, root, fmt), fmt, df.schema)
 
 
 def overwrite_table(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
@@ -70,8 +81,7 @@ def overwrite_table(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame
 
     Atomic for readers (see the module notes); returns the table read back.
     """
-    publish(df, root, fmt)
-    return read_published(df.sparkSession, root, fmt)
+    return publish_and_read(df, root, fmt)
 
 
 def append_rows(batch: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -119,5 +129,4 @@ def upsert_published(batch: DataFrame, root: str, key: list[str], newest: str,
     else:
         store = spark.createDataFrame([], batch.select(*batch.columns).schema)
     merged = upsert_by_key(store, batch.select(*store.columns), key, newest)
-    publish(merged, root)
-    return read_published(spark, root)
+    return publish_and_read(merged, root)
