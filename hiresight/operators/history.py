@@ -3,9 +3,9 @@
 A stage history is an applicant's log rows (one per log id) ordered by
 ``stage_order``, then ``entered_date`` (NULL last), then ``id``; its i-th
 element is the date the applicant entered the i-th funnel stage. Only
-applicants present in the applicant table have a history, so orphan log rows
-and placeholder ids are dropped by a semi join *before* any per-applicant
-grouping: no hot key reaches a window or an aggregate.
+applicants present in the applicant table have a history; orphan log rows and
+placeholder ids are dropped by a semi join after the per-applicant limit, so
+a hot id never reaches a join or an aggregate with more than a few rows.
 """
 
 from __future__ import annotations
@@ -28,16 +28,19 @@ def ranked_history(transitions: DataFrame, candidates: DataFrame,
                    stages: int = len(STAGES)) -> DataFrame:
     """Log rows of known applicants with their 0-based position in the history.
 
-    Positions at or past ``stages`` are dropped (Spark pushes this limit below
-    the window's shuffle as a per-group limit).
+    Positions at or past ``stages`` are dropped. The limit is applied before
+    the applicant filter: Spark evaluates ``row_number() <= stages`` as a
+    per-group limit on the map side too, so a hot applicant id contributes at
+    most ``stages`` rows per task to the shuffle and to the semi join with
+    the applicant table.
     """
-    known = dedupe_log(transitions, ["candidate_id", "stage_order", "entered_date"]).join(
-        candidates.select(F.col("id").alias("candidate_id")), "candidate_id", "left_semi")
+    log = dedupe_log(transitions, ["candidate_id", "stage_order", "entered_date"])
     order = Window.partitionBy("candidate_id").orderBy(
         F.col("stage_order").asc(), F.col("entered_date").asc_nulls_last(), F.col("id").asc())
-    return (known.withColumn("_rn", F.row_number().over(order))
-            .filter(F.col("_rn") <= stages)
-            .select("candidate_id", (F.col("_rn") - 1).alias("position"), "entered_date"))
+    first = (log.withColumn("_rn", F.row_number().over(order))
+             .filter(F.col("_rn") <= stages))
+    known = first.join(candidates.select(F.col("id").alias("candidate_id")), "candidate_id", "left_semi")
+    return known.select("candidate_id", (F.col("_rn") - 1).alias("position"), "entered_date")
 
 
 def explode_stage_history(transitions: DataFrame, candidates: DataFrame) -> DataFrame:
