@@ -208,7 +208,11 @@ def stage_pair_stats(transitions: DataFrame) -> DataFrame:
         (F.col("a_n_dated").cast(dec) * F.col("b_n_dated").cast(dec)).alias("dated_pairs"),
         (F.col("a_n_dated").cast(dec) * F.col("b_day_sum").cast(dec)
          - F.col("b_n_dated").cast(dec) * F.col("a_day_sum").cast(dec)).alias("diff_sum"),
-        (F.col("b_day_max") - F.col("a_day_min")).alias("diff_max"),
+        # max(b) - min(a) is the largest difference; the second term never
+        # exceeds it but makes both join sides read the same statistics, so
+        # Spark computes them once and reuses the exchange.
+        F.greatest(F.col("b_day_max") - F.col("a_day_min"),
+                   F.col("b_day_min") - F.col("a_day_max")).alias("diff_max"),
     )
 
 

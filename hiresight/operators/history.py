@@ -43,9 +43,14 @@ def ranked_history(transitions: DataFrame, candidates: DataFrame,
     return known.select("candidate_id", (F.col("_rn") - 1).alias("position"), "entered_date")
 
 
-def explode_stage_history(transitions: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One log row per stage entered: the i-th history date is stage i."""
-    return ranked_history(transitions, candidates).select(
+def explode_stage_history(transitions: DataFrame, candidates: DataFrame,
+                          ranked: DataFrame | None = None) -> DataFrame:
+    """One log row per stage entered: the i-th history date is stage i.
+
+    ``ranked`` may pass a precomputed :func:`ranked_history`.
+    """
+    ranked = ranked if ranked is not None else ranked_history(transitions, candidates)
+    return ranked.select(
         "candidate_id",
         F.col("position").cast("int").alias("stage_order"),
         _stage_name_at(F.col("position")).alias("stage_name"),
@@ -65,10 +70,14 @@ def explode_stage_dates(histories: DataFrame, id_col: str = "id",
                     _stage_name_at(F.col("position")).alias("stage_name"), "entered_date"))
 
 
-def summarize_candidates(transitions: DataFrame, candidates: DataFrame) -> DataFrame:
+def summarize_candidates(transitions: DataFrame, candidates: DataFrame,
+                         ranked: DataFrame | None = None) -> DataFrame:
     """Per applicant with a non-empty history: current stage, first and last
-    stage dates, days in pipeline and skills (split at ", " and re-joined)."""
-    ranked = ranked_history(transitions, candidates)
+    stage dates, days in pipeline and skills (split at ", " and re-joined).
+
+    ``ranked`` may pass a precomputed :func:`ranked_history`.
+    """
+    ranked = ranked if ranked is not None else ranked_history(transitions, candidates)
     dated = F.struct("entered_date")
     summary = ranked.groupBy("candidate_id").agg(
         F.max("position").alias("_last"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +20,21 @@ def scan_stage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, "stage_transitions"), "stage_transitions")
 
 
-def seeded_tables(transitions: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def seeded_tables(transitions: DataFrame, candidates: DataFrame,
+                  ranked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The applicant table and the stage table rebuilt from stage histories.
 
     Applicants with a non-empty history take the summarised current stage,
     dates, days and skills; the stage table gets dense ids in the order of
-    applicant, then stage.
+    applicant, then stage. ``ranked`` may pass a precomputed stage ranking.
     """
-    summary = history.summarize_candidates(transitions, candidates)
+    summary = history.summarize_candidates(transitions, candidates, ranked)
     joined = candidates.join(summary.select("id", *[F.col(c).alias(f"_s_{c}") for c in SUMMARY_COLUMNS],
                                             F.lit(True).alias("_has_history")), "id", "left")
     applicants = joined.select(*[
         F.when(F.col("_has_history"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in SUMMARY_COLUMNS
         else F.col(c) for c in candidates.columns])
-    stages = assign_dense_ids(history.explode_stage_history(transitions, candidates),
+    stages = assign_dense_ids(history.explode_stage_history(transitions, candidates, ranked),
                               [F.col("candidate_id").asc(), F.col("stage_order").asc()], "id")
     return applicants, stages.select("id", "candidate_id", "stage_name", "stage_order", "entered_date")
 
@@ -46,10 +48,16 @@ def seed_funnel_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     tables. Returns the published stage table.
     """
     out = output_dir or job_dir(spark, "funnel_tables")
-    applicants, stages = seeded_tables(read_table(spark, data_dir, "stage_transitions"),
-                                       read_table(spark, data_dir, "candidates"))
-    written_applicants = storage.publish_and_read(applicants, f"{out}/candidates")
-    written_stages = storage.publish_and_read(stages, f"{out}/stage_transitions")
+    log = read_table(spark, data_dir, "stage_transitions")
+    candidates = read_table(spark, data_dir, "candidates")
+    # Both tables derive from one stage ranking; keep it until both are written.
+    ranked = history.ranked_history(log, candidates).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        applicants, stages = seeded_tables(log, candidates, ranked)
+        written_applicants = storage.publish_and_read(applicants, f"{out}/candidates")
+        written_stages = storage.publish_and_read(stages, f"{out}/stage_transitions")
+    finally:
+        ranked.unpersist()
     storage.publish(funnel.table_counts(written_applicants, written_stages), f"{out}/table_counts")
     storage.publish(funnel.stage_distribution(written_applicants), f"{out}/stage_distribution")
     return written_stages
