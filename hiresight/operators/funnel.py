@@ -395,6 +395,37 @@ def table_counts(candidates: DataFrame, transitions: DataFrame) -> DataFrame:
     return applicants.unionByName(log)
 
 
+def source_time_to_hire(candidates: DataFrame) -> DataFrame:
+    """Speed of each sourcing channel: hires and their mean, fastest and
+    slowest pipeline days, fastest channel first (ties by source)."""
+    days = F.col("time_in_pipeline_days")
+    return (candidates.filter(_is_hired())
+            .groupBy("source")
+            .agg(F.count(F.lit(1)).alias("hired_count"),
+                 round1(F.avg(days)).alias("avg_days_to_hire"),
+                 F.min(days).alias("fastest_hire"),
+                 F.max(days).alias("slowest_hire"))
+            .orderBy(F.col("avg_days_to_hire").asc_nulls_last(), "source"))
+
+
+def stage_aging(candidates: DataFrame, as_of: str, stalled_after_days: int = 30) -> DataFrame:
+    """Open applicants (not hired) per current stage and how long they have
+    waited since their last stage date, as of ``as_of``.
+
+    ``stalled`` counts applicants waiting more than ``stalled_after_days``;
+    waits of applicants without a last stage date are unknown and left out of
+    the day statistics.
+    """
+    waited = F.datediff(F.to_date(F.lit(as_of)), F.col("last_stage_date"))
+    return (candidates.filter(~_is_hired())
+            .groupBy("current_stage")
+            .agg(F.count(F.lit(1)).alias("open_applicants"),
+                 round1(F.avg(waited)).alias("avg_days_waiting"),
+                 F.max(waited).alias("max_days_waiting"),
+                 F.count_if(waited > stalled_after_days).alias("stalled"))
+            .orderBy(F.col("open_applicants").desc(), "current_stage"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the reports return; tests compare them.
 
@@ -539,3 +570,19 @@ SELECT 'candidates' AS table_name, count(*) AS row_count FROM candidates
 UNION ALL
 SELECT 'stage_transitions', count(DISTINCT id) FROM stage_transitions
 """
+
+SOURCE_TIME_TO_HIRE_SQL = """
+SELECT source, count(*) AS hired_count, round(avg(time_in_pipeline_days), 1) AS avg_days_to_hire,
+       min(time_in_pipeline_days) AS fastest_hire, max(time_in_pipeline_days) AS slowest_hire
+FROM candidates WHERE current_stage = 'Hired'
+GROUP BY source ORDER BY avg_days_to_hire NULLS LAST, source
+"""
+
+STAGE_AGING_SQL = """
+SELECT current_stage, count(*) AS open_applicants,
+       round(avg(DATE '2026-07-01' - last_stage_date), 1) AS avg_days_waiting,
+       CAST(max(DATE '2026-07-01' - last_stage_date) AS INTEGER) AS max_days_waiting,
+       count(*) FILTER (WHERE DATE '2026-07-01' - last_stage_date > 30) AS stalled
+FROM candidates WHERE current_stage <> 'Hired'
+GROUP BY current_stage ORDER BY open_applicants DESC, current_stage
+"""

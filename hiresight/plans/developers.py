@@ -107,6 +107,10 @@ def top_developers(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Da
     return scoring.top_developers(developer_scores(spark, data_dir, as_of))
 
 
+def primary_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.primary_languages(language_totals(spark, data_dir))
+
+
 def language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.language_popularity(language_totals(spark, data_dir))
 

@@ -115,3 +115,13 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.assign_row_ids(_log(spark, data_dir))
+
+
+def source_time_to_hire(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.source_time_to_hire(_candidates(spark, data_dir))
+
+
+def stage_aging(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01") -> DataFrame:
+    """Open applicants per stage and their wait, as of ``as_of`` (the day after
+    the sample folder's last application date by default)."""
+    return ops.stage_aging(_candidates(spark, data_dir), as_of)
