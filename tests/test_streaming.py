@@ -107,3 +107,73 @@ def test_profile_store_keeps_newest(spark):
     got = {r.username: (r.followers, r.loaded_at) for r in storage.read_published(spark, f"{work}/s").collect()}
     assert set(got) == {"ann", "cy"}
     assert got["ann"][0] == 9
+
+
+def _write(folder: str, name: str, table: str, columns: dict) -> None:
+    pq.write_table(pa.table(columns), os.path.join(folder, f"{table}_{name}.parquet"))
+
+
+def _profiles(rows):
+    return {"requested": pa.array([r[0] for r in rows], pa.string()),
+            "run_id": pa.array([r[1] for r in rows], pa.string()),
+            "fetched_at": pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC")),
+            "status": pa.array([r[3] for r in rows], pa.int32()),
+            "body": pa.array([r[4] for r in rows], pa.string())}
+
+
+def _pages(rows):
+    return {"requested": pa.array([r[0] for r in rows], pa.string()),
+            "page": pa.array([r[1] for r in rows], pa.int32()),
+            "run_id": pa.array([r[2] for r in rows], pa.string()),
+            "fetched_at": pa.array([r[3] for r in rows], pa.timestamp("us", tz="UTC")),
+            "status": pa.array([r[4] for r in rows], pa.int32()),
+            "body": pa.array([r[5] for r in rows], pa.string())}
+
+
+def _langs(rows):
+    return {"requested": pa.array([r[0] for r in rows], pa.string()),
+            "repo_name": pa.array([r[1] for r in rows], pa.string()),
+            "run_id": pa.array([r[2] for r in rows], pa.string()),
+            "fetched_at": pa.array([r[3] for r in rows], pa.timestamp("us", tz="UTC")),
+            "status": pa.array([r[4] for r in rows], pa.int32()),
+            "body": pa.array([r[5] for r in rows], pa.string())}
+
+
+def test_developer_scores_stream_matches_batch(spark):
+    from hiresight.operators import ingest, scoring
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="stream-")
+    new, old = dt.datetime(2026, 6, 20, tzinfo=UTC), dt.datetime(2026, 6, 2, tzinfo=UTC)
+    # API payloads are made up for the test.
+    repos_new = '[{"name": "a", "stargazers_count": 7, "pushed_at": "2026-06-19T00:00:00Z"}, {"name": "b"}]'
+    repos_old = '[{"name": "z", "stargazers_count": 90, "forks_count": 30, "pushed_at": "2026-06-01T00:00:00Z"}]'
+    batches = [
+        ([("Ann", "run-2", new, 200, '{"login": "ann", "followers": 5}')],
+         [("Ann", 1, "run-2", new, 200, repos_new)],
+         [("Ann", "a", "run-2", new, 200, '{"Go": 30, "C": 10}')]),
+        ([("bo", "run-2", new, 200, '{"login": "bo"}'), ("cy", "run-2", new, 404, '{"message": "Not Found"}')],
+         [("bo", 1, "run-2", new, 200, "[]")],
+         [("Ann", "b", "run-2", new, 200, '{"Rust": 5}')]),
+        ([("ann", "run-1", old, 200, '{"login": "ann", "followers": 1}')],
+         [("ann", 1, "run-1", old, 200, repos_old)],
+         [("ann", "z", "run-1", old, 200, '{"Java": 100}')]),
+    ]
+    for i, (p, g, lang) in enumerate(batches):
+        _write(landing, str(i), "profile_responses", _profiles(p))
+        _write(landing, str(i), "repo_pages", _pages(g))
+        _write(landing, str(i), "language_responses", _langs(lang))
+    stream = developers.landed_responses(stream_table(spark, landing, "profile_responses", 1),
+                                         stream_table(spark, landing, "repo_pages", 1),
+                                         stream_table(spark, landing, "language_responses", 1))
+    developers.keep_developer_scores(stream, f"{work}/w", f"{work}/c", buckets=4)
+    got = sorted(tuple(r) for r in storage.read_published(spark, f"{work}/w/scores").collect())
+    everything = [spark.read.parquet(*sorted(glob_files(landing, t))) for t in
+                  ("profile_responses", "repo_pages", "language_responses")]
+    expected = sorted(tuple(r) for r in scoring.developer_scores(
+        *ingest.build_developer_tables(*everything), developers.AS_OF).collect())
+    assert got == expected
+    assert {r[0] for r in got} == {"ann", "bo"}
+
+
+def glob_files(folder: str, table: str) -> list[str]:
+    return [os.path.join(folder, f) for f in os.listdir(folder) if f.startswith(table + "_")]
