@@ -95,6 +95,23 @@ def summarize_candidates(transitions: DataFrame, candidates: DataFrame,
                     "skills"))
 
 
+def summarize_stage_dates(histories: DataFrame, id_col: str = "id", dates_col: str = "stage_dates",
+                          skills_col: str = "skills") -> DataFrame:
+    """The same summary for histories held as lists: ``ARRAY<DATE>`` stage
+    dates and ``ARRAY<STRING>`` skills. Lists longer than the funnel are cut
+    to its length; empty date lists give no row."""
+    dates = F.slice(dates_col, 1, len(STAGES))
+    k = F.size(dates)
+    return (histories.filter(F.size(dates_col) > 0)
+            .select(F.col(id_col).alias("id"),
+                    _stage_name_at(k - 1).alias("current_stage"),
+                    F.element_at(dates, 1).alias("applied_date"),
+                    F.element_at(dates, k).alias("last_stage_date"),
+                    F.array_join(skills_col, ", ").alias("skills"))
+            .select("id", "current_stage", "applied_date", "last_stage_date",
+                    F.datediff("last_stage_date", "applied_date").alias("time_in_pipeline_days"), "skills"))
+
+
 def stage_summary_mismatches(transitions: DataFrame, candidates: DataFrame) -> DataFrame:
     """Applicants whose stored stage summary disagrees with their stage log.
 
