@@ -305,3 +305,24 @@ SELECT username, name, bio, public_repos, followers, following, created_at, loca
        fetched_at AS loaded_at FROM profiles
 UNION ALL
 SELECT d.* FROM dev_profiles d WHERE d.username NOT IN (SELECT username FROM profiles)"""
+
+CHECK_DEVELOPER_TABLES_SQL = f"""WITH {DEVELOPER_TABLES_CTES}
+SELECT 'profiles' AS table_name, 'not_null' AS constraint_type, 'username' AS column_name,
+       count(*) FILTER (WHERE username IS NULL) AS violations FROM profiles
+UNION ALL SELECT 'profiles', 'primary_key', 'username', coalesce(sum(n), 0) FROM
+  (SELECT count(*) AS n FROM profiles WHERE username IS NOT NULL GROUP BY username HAVING count(*) > 1)
+UNION ALL SELECT 'repos', 'not_null', 'username', count(*) FILTER (WHERE username IS NULL) FROM repos
+UNION ALL SELECT 'repos', 'not_null', 'repo_name', count(*) FILTER (WHERE repo_name IS NULL) FROM repos
+UNION ALL SELECT 'repos', 'primary_key', 'username,repo_name', coalesce(sum(n), 0) FROM
+  (SELECT count(*) AS n FROM repos WHERE username IS NOT NULL AND repo_name IS NOT NULL
+   GROUP BY username, repo_name HAVING count(*) > 1)
+UNION ALL SELECT 'repos', 'foreign_key', 'username', count(*) FROM repos r
+  WHERE r.username IS NOT NULL AND NOT EXISTS (SELECT 1 FROM profiles p WHERE p.username = r.username)
+UNION ALL SELECT 'languages', 'not_null', 'username', count(*) FILTER (WHERE username IS NULL) FROM languages
+UNION ALL SELECT 'languages', 'not_null', 'repo_name', count(*) FILTER (WHERE repo_name IS NULL) FROM languages
+UNION ALL SELECT 'languages', 'not_null', 'language', count(*) FILTER (WHERE language IS NULL) FROM languages
+UNION ALL SELECT 'languages', 'primary_key', 'username,repo_name,language', coalesce(sum(n), 0) FROM
+  (SELECT count(*) AS n FROM languages WHERE username IS NOT NULL AND repo_name IS NOT NULL AND language IS NOT NULL
+   GROUP BY username, repo_name, language HAVING count(*) > 1)
+UNION ALL SELECT 'languages', 'foreign_key', 'username', count(*) FROM languages l
+  WHERE l.username IS NOT NULL AND NOT EXISTS (SELECT 1 FROM profiles p WHERE p.username = l.username)"""
