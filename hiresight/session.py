@@ -12,10 +12,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; a cluster may override any of them.
+# Shuffle partitions are left to the cluster: size them to roughly the
+# shuffled bytes / 200 MB of the largest job and let AQE coalesce small ones.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
