@@ -116,10 +116,10 @@ def write_ranking(ranked: DataFrame, output_dir: str) -> DataFrame:
     """Write the ranking CSV folder of ranked records under ``output_dir`` and
     read it back typed."""
     path = f"{output_dir}/{RANKING_FOLDER}"
-    write_csv(screening.ranking_rows(ranked), path)
+    version = write_csv(screening.ranking_rows(ranked), path)
     spark = ranked.sparkSession
     text = tuple(f.name for f in RANKING_SCHEMA.fields if isinstance(f.dataType, T.StringType))
-    return read_csv(spark, path, RANKING_SCHEMA, non_null_text=text)
+    return read_csv(spark, path, RANKING_SCHEMA, non_null_text=text, version=version)
 
 
 def export_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

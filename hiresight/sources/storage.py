@@ -30,11 +30,12 @@ def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+            options: dict[str, str] | None = None) -> str:
     """Write ``df`` as the new version of the table at ``root``; return the version name."""
     root = root.rstrip("/")
     version = _new_version()
-    writer = df.write.format(fmt).mode("errorifexists")
+    writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(f"{root}/{version}")

@@ -70,7 +70,8 @@ def test_export_reports_writes_headed_crlf_csv(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="reports-")
     counts = {r.report: r.row_count for r in reports.export_reports(spark, sf_dir, out).collect()}
     assert list(counts) == [name for name, _ in reports.REPORTS]
-    part = glob.glob(f"{out}/01_funnel_conversion_rates/part-*.csv")
+    version = storage.current_version(spark, f"{out}/01_funnel_conversion_rates")
+    part = glob.glob(f"{out}/01_funnel_conversion_rates/{version}/part-*.csv")
     assert len(part) == 1
     raw = open(part[0], "rb").read()
     assert raw.startswith(b"stage_name,candidates_at_stage,pct_of_total\r\n")
@@ -81,6 +82,10 @@ def test_export_reports_writes_headed_crlf_csv(spark, sf_dir):
     assert first == f"{expected[0].stage_name},{expected[0].candidates_at_stage},{expected[0].pct_of_total}"
     again = {r.report: r.row_count for r in reports.export_reports(spark, sf_dir, out).collect()}
     assert again == counts
+    newer = storage.current_version(spark, f"{out}/01_funnel_conversion_rates")
+    assert newer > version
+    rerun = glob.glob(f"{out}/01_funnel_conversion_rates/{newer}/part-*.csv")
+    assert open(rerun[0], "rb").read() == raw
 
 
 def test_ranking_csv_round_trip(spark, sf_dir):
@@ -93,7 +98,8 @@ def test_ranking_csv_round_trip(spark, sf_dir):
         assert r.candidate_name == s.name and r.email == (s.email or "N/A")
         assert r.must_have_matched == "; ".join(s.must_have_matched)
         assert r.good_to_have_missing == "; ".join(s.good_to_have_missing)
-    header = open(sorted(glob.glob(f"{out}/candidate_match_ranking/part-*.csv"))[0], "rb").readline()
+    version = storage.current_version(spark, f"{out}/candidate_match_ranking")
+    header = open(sorted(glob.glob(f"{out}/candidate_match_ranking/{version}/part-*.csv"))[0], "rb").readline()
     assert header == (b"Rank,File,Candidate Name,Email,Match Score,Max Score,Match %,Must-Have Matched,"
                       b"Must-Have Missing,Good-to-Have Matched,Good-to-Have Missing\r\n")
 
