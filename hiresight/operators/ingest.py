@@ -52,15 +52,19 @@ def normalize_profiles(profile_responses: DataFrame) -> DataFrame:
     body = F.from_json(F.col("body"), schemas.PROFILE_BODY)
     parsed = (profile_responses
               .filter(_ok())
-              .select("run_id", "fetched_at", "requested", body.alias("p"))
-              .filter(F.length(F.col("p.login")) > 0))
+              .select("run_id", "fetched_at", "requested", body.alias("p")))
+    usable = F.length(F.col("p.login")) > 0
     record = F.struct(
         *[F.col(f"p.{c}").alias(c) for c in _PROFILE_TEXT],
         *[F.coalesce(F.col(f"p.{c}"), F.lit(0)).alias(c) for c in _PROFILE_COUNTERS],
         F.col("run_id"), F.col("fetched_at"))
+    # Unusable responses get no ordering key, so max_by never picks them and a
+    # login with only unusable responses ends with a NULL record. Filtering on
+    # that aggregate (not on the parsed login) keeps the body parsed once.
     latest = (parsed
               .groupBy(F.col("p.login").alias("username"))
-              .agg(F.max_by(record, F.struct("fetched_at", "run_id", "requested")).alias("r")))
+              .agg(F.max_by(record, F.when(usable, F.struct("fetched_at", "run_id", "requested"))).alias("r"))
+              .filter(F.col("r").isNotNull()))
     return latest.select(
         "username", *[F.col(f"r.{c}").alias(c) for c in
                       ["name", "bio", "public_repos", "followers", "following", "created_at",
@@ -148,12 +152,17 @@ def language_shares(language_responses: DataFrame) -> DataFrame:
     percentage is 100 x bytes / total rounded half to even to one decimal, the
     total counting as 1 when it is 0.
     """
-    langs = F.from_json("body", schemas.LANGUAGE_BYTES)
+    langs = F.col("_m")
+    usable = langs.isNotNull() & ~F.exists(F.map_values(langs), lambda v: v.isNull())
+    # One usable map per (fetch, repository): repeated deliveries collapse in
+    # the aggregate, and the body is parsed once in the projection below it
+    # (no filter on the parsed map is pushed under the parse).
     parsed = (language_responses
               .filter(_ok())
-              .select(_requested_key().alias("requested_key"), "run_id", "repo_name", langs.alias("m"))
-              .filter(F.col("m").isNotNull() & ~F.exists(F.map_values("m"), lambda v: v.isNull()))
-              .dropDuplicates(["requested_key", "run_id", "repo_name"]))
+              .select(_requested_key().alias("requested_key"), "run_id", "repo_name",
+                      F.from_json("body", schemas.LANGUAGE_BYTES).alias("_m"))
+              .groupBy("requested_key", "run_id", "repo_name")
+              .agg(F.first(F.when(usable, langs), ignorenulls=True).alias("m")))
     total = F.aggregate(F.map_values("m"), F.lit(0).cast("long"), lambda acc, v: acc + v)
     with_total = parsed.select("requested_key", "run_id", "repo_name", "m",
                                F.when(total == 0, F.lit(1)).otherwise(total).alias("_total"))
