@@ -64,8 +64,8 @@ def ingest_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
 def publish_developer_tables(spark: SparkSession, data_dir: str, out: str) -> list[DataFrame]:
     """Publish profiles, repos and languages under ``out``; return them read back."""
     names = ("profiles", "repos", "languages")
-    return [storage.publish_and_read(table, f"{out}/{name}")
-            for name, table in zip(names, developer_tables(spark, data_dir))]
+    return storage.publish_all([(table, f"{out}/{name}")
+                                for name, table in zip(names, developer_tables(spark, data_dir))])
 
 
 def check_developer_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,10 +54,10 @@ def seed_funnel_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     ranked = history.ranked_history(log, candidates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         applicants, stages = seeded_tables(log, candidates, ranked)
-        written_applicants = storage.publish_and_read(applicants, f"{out}/candidates")
-        written_stages = storage.publish_and_read(stages, f"{out}/stage_transitions")
+        written_applicants, written_stages = storage.publish_all(
+            [(applicants, f"{out}/candidates"), (stages, f"{out}/stage_transitions")])
     finally:
         ranked.unpersist()
-    storage.publish(funnel.table_counts(written_applicants, written_stages), f"{out}/table_counts")
-    storage.publish(funnel.stage_distribution(written_applicants), f"{out}/stage_distribution")
+    storage.publish_all([(funnel.table_counts(written_applicants, written_stages), f"{out}/table_counts"),
+                         (funnel.stage_distribution(written_applicants), f"{out}/stage_distribution")])
     return written_stages

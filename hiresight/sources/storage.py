@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,16 @@ def publish_and_read(df: DataFrame, root: str, fmt: str = "parquet") -> DataFram
     return read_version(df.sparkSession, root, publish(df, root, fmt), fmt, df.schema)
 
 
+def publish_all(tables: list[tuple[DataFrame, str]], fmt: str = "parquet") -> list[DataFrame]:
+    """Publish several independent tables side by side; return them read back.
+
+    Each publish is its own Spark job; submitting them together lets the
+    cluster run them concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        return list(pool.map(lambda item: publish_and_read(item[0], item[1], fmt), tables))
+
+
 def overwrite_table(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     """Full refresh: replace the whole content of the table at ``root`` with ``df``.
 
