@@ -114,16 +114,25 @@ def upsert_by_key(store: DataFrame, batch: DataFrame, key: list[str], newest: st
     already holds a strictly newer row (a late, older delivery never
     overwrites newer data). Store rows whose key is not in the batch stay
     unchanged; nothing is deleted; applying the same batch twice gives the
-    same result. It is one aggregation by key, reduced map-side, so a hot key
-    costs no single task more than its partial aggregates.
+    same result.
+
+    The store is split by the batch's keys (semi and anti join), so only the
+    touched store rows are regrouped with the batch; when the batch is small,
+    adaptive execution broadcasts its keys and the store is never shuffled.
+    The regrouping is an aggregate reduced map-side, so a hot key in the
+    batch costs no single task more than its partial aggregates.
     """
     columns = store.columns
     value_cols = [c for c in columns if c not in key]
-    tagged = (store.select(*columns, F.lit(0).alias("_from_batch"))
+    keys = batch.select(*key).distinct()
+    untouched = store.join(keys, key, "left_anti")
+    touched = store.join(keys, key, "left_semi")
+    tagged = (touched.select(*columns, F.lit(0).alias("_from_batch"))
               .unionByName(batch.select(*columns, F.lit(1).alias("_from_batch"))))
-    merged = (tagged.groupBy(*key)
-              .agg(F.max_by(F.struct(*value_cols), F.struct(F.col(newest), F.col("_from_batch"))).alias("_r")))
-    return merged.select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c in columns])
+    newest_rows = (tagged.groupBy(*key)
+                   .agg(F.max_by(F.struct(*value_cols), F.struct(F.col(newest), F.col("_from_batch"))).alias("_r"))
+                   .select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c in columns]))
+    return untouched.select(*columns).unionByName(newest_rows)
 
 
 def upsert_published(batch: DataFrame, root: str, key: list[str], newest: str,
