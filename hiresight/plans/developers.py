@@ -111,6 +111,11 @@ def primary_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.primary_languages(language_totals(spark, data_dir))
 
 
+def repo_language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, repos, languages = developer_tables(spark, data_dir)
+    return scoring.repo_language_trend(repos, languages)
+
+
 def language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.language_popularity(language_totals(spark, data_dir))
 
