@@ -104,7 +104,7 @@ def match_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_single_file(spark: SparkSession, path: str) -> DataFrame:
     """Screen one file of any extension (PDF when the name ends in .pdf) and
     return its record as JSON; an unreadable file gives an error record."""
-    raw = files.read_resume_folder(spark, path).limit(1)
+    raw = files.read_resume_folder(spark, path)
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     listed = raw.select("path", "content", name.alias("file"),
                         F.when(F.lower(name).endswith(".pdf"), F.lit(files.PDF_EXTENSION))

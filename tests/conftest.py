@@ -79,13 +79,6 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False):
-        out.append(tuple(_norm(x) for x in rec))
-    return out
-
-
 def _close(a, b, tol) -> bool:
     if a is None or b is None:
         return a is None and b is None
