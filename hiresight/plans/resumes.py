@@ -140,3 +140,17 @@ def screen_resume_folder(spark: SparkSession, data_dir: str, output_dir: str | N
     write_ranking(ranked, output_dir or job_dir(spark, "screening"))
     return ranked.select("rank", "file", "name", "email", "match_score", "max_score", "match_pct",
                          *screening.record_list_columns())
+
+
+def screen_stored_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """The whole screening job over a folder on storage (read with ``binaryFile``).
+
+    Same steps as :func:`screen_resume_folder`; files in sub-folders and
+    unsupported extensions are skipped, and Spark's file reader does not see
+    names starting with '_' or '.'.
+    """
+    listed = files.list_resume_files(files.read_resume_folder(spark, folder), folder)
+    ranked = screening.ranked_records(screening.screen_resumes(listed))
+    write_ranking(ranked, output_dir)
+    return ranked.select("rank", "file", "name", "email", "match_score", "max_score", "match_pct",
+                         *screening.record_list_columns())

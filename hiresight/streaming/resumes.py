@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hiresight.operators import screening
 from hiresight.session import run_dir
@@ -30,3 +32,26 @@ def stream_resume_screening(spark: SparkSession, data_dir: str, output_dir: str
     out = output_dir or run_dir(spark, "resume_screening")
     keep_screening_table(stream_table(spark, data_dir, "resume_files"), f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table")
+
+
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files landing in ``folder`` as a stream of file rows (``binaryFile`` source)."""
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE)
+            .option("recursiveFileLookup", "true").load(folder)
+            .select(F.regexp_replace("path", r"^file:", "").alias("path"),
+                    F.col("modificationTime").alias("modified_at"), "length", "content"))
+
+
+def keep_folder_screening(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
+                          until_caught_up: bool = True):
+    """Screen every file that lands in ``folder`` exactly once into ``table_path``."""
+    return keep_screening_table(stream_folder(spark, folder), table_path, checkpoint, folder, until_caught_up)

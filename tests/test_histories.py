@@ -52,3 +52,25 @@ def test_folder_read_and_single_file(spark):
     assert "error" not in one
     bad = json.loads(resumes.screen_single_file(spark, os.path.join(folder, "b.pdf")).collect()[0].json)
     assert bad["name"] == "ERROR" and bad["email"] is None and bad["error"]
+
+
+def _resume(folder: str, name: str, text: bytes) -> None:
+    with open(os.path.join(folder, name), "wb") as f:
+        f.write(text)
+
+
+def test_stored_folder_job_and_folder_stream(spark):
+    from hiresight.streaming import resumes as resume_streams
+    folder = tempfile.mkdtemp(prefix="dropbox-")
+    out = tempfile.mkdtemp(prefix="screening-")
+    # Resume texts made up for the test.
+    _resume(folder, "a.txt", b"Ana Lima\nSQL, Excel and Tableau")
+    _resume(folder, "b.md", b"Bo Chen\nPython")
+    ranked = resumes.screen_stored_folder(spark, folder, out).orderBy("rank").collect()
+    assert [(r.rank, r.file, r.match_score) for r in ranked] == [(1, "a.txt", 38), (2, "b.md", 5)]
+    table, checkpoint = f"{out}/stream_table", f"{out}/stream_checkpoint"
+    resume_streams.keep_folder_screening(spark, folder, table, checkpoint)
+    _resume(folder, "c.txt", b"Cy Diaz\nmachine learning")
+    resume_streams.keep_folder_screening(spark, folder, table, checkpoint)
+    got = sorted((r.file, r.match_score) for r in spark.read.parquet(table).collect())
+    assert got == [("a.txt", 38), ("b.md", 5), ("c.txt", 8)]
