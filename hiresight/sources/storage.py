@@ -114,7 +114,9 @@ def upsert_by_key(store: DataFrame, batch: DataFrame, key: list[str], newest: st
     already holds a strictly newer row (a late, older delivery never
     overwrites newer data). Store rows whose key is not in the batch stay
     unchanged; nothing is deleted; applying the same batch twice gives the
-    same result.
+    same result. Batch rows of one key with equal ``newest`` values are
+    ordered by their values, so the merge is deterministic (value columns
+    must be orderable types).
 
     The store is split by the batch's keys (semi and anti join), so only the
     touched store rows are regrouped with the batch; when the batch is small,
@@ -130,7 +132,8 @@ def upsert_by_key(store: DataFrame, batch: DataFrame, key: list[str], newest: st
     tagged = (touched.select(*columns, F.lit(0).alias("_from_batch"))
               .unionByName(batch.select(*columns, F.lit(1).alias("_from_batch"))))
     newest_rows = (tagged.groupBy(*key)
-                   .agg(F.max_by(F.struct(*value_cols), F.struct(F.col(newest), F.col("_from_batch"))).alias("_r"))
+                   .agg(F.max_by(F.struct(*value_cols),
+                                 F.struct(F.col(newest), F.col("_from_batch"), *value_cols)).alias("_r"))
                    .select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c in columns]))
     return untouched.select(*columns).unionByName(newest_rows)
 

@@ -67,3 +67,26 @@ def test_dense_ids_follow_the_global_order(spark, rows, copies):
                     key=lambda r: (r[1], r[3], r[4] is None, r[4] or BASE, r[0]))
     got = {r.id: r.row_id for r in ordering.assign_row_ids(df.repartition(4), num_partitions=3).collect()}
     assert got == {r[0]: i + 1 for i, r in enumerate(unique)}
+
+
+store_rows = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 5), st.integers(0, 99)), max_size=12,
+                      unique_by=lambda r: r[0])
+batch_rows = st.lists(st.tuples(st.integers(0, 8), st.integers(0, 5), st.integers(0, 99)), max_size=12)
+
+
+@SETTINGS
+@given(store=store_rows, batch=batch_rows)
+def test_upsert_matches_newest_wins_merge(spark, store, batch):
+    from hiresight.sources.storage import upsert_by_key
+    schema = "k int, ts int, v int"
+    expected = {k: (ts, v, 0) for k, ts, v in store}
+    for k, ts, v in batch:
+        current = expected.get(k)
+        if current is None or (ts, 1) > (current[0], current[2]) or \
+                ((ts, 1) == (current[0], current[2]) and v > current[1]):
+            expected[k] = (ts, v, 1)
+    once = upsert_by_key(spark.createDataFrame(store, schema), spark.createDataFrame(batch, schema), ["k"], "ts")
+    got = {r.k: (r.ts, r.v) for r in once.collect()}
+    assert got == {k: (ts, v) for k, (ts, v, _) in expected.items()}
+    twice = upsert_by_key(once, spark.createDataFrame(batch, schema), ["k"], "ts")
+    assert {r.k: (r.ts, r.v) for r in twice.collect()} == got
