@@ -85,11 +85,14 @@ def page_elements(repo_pages: DataFrame, max_pages: int = MAX_PAGES,
     the first short page. Pages past ``max_pages`` are ignored.
     """
     is_array = F.col("body").rlike(r"^\s*\[")
+    # One page per (fetch, page number): repeated deliveries are copies; should
+    # two spellings of a login disagree, the greatest requested text wins.
     pages = (repo_pages
              .filter(F.col("page").between(1, max_pages))
-             .select(_requested_key().alias("requested_key"), "run_id", "page",
-                     F.when(_ok() & is_array, F.from_json("body", schemas.REPO_PAGE)).alias("items"))
-             .dropDuplicates(["requested_key", "run_id", "page"]))
+             .select(_requested_key().alias("requested_key"), "run_id", "page", "requested",
+                     F.when(_ok() & is_array, F.from_json("body", schemas.REPO_PAGE)).alias("_items"))
+             .groupBy("requested_key", "run_id", "page")
+             .agg(F.max_by(F.struct("_items"), "requested")["_items"].alias("items")))
     n = F.coalesce(F.size("items"), F.lit(-1))
     before = Window.partitionBy("requested_key", "run_id").orderBy("page").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -159,10 +162,10 @@ def language_shares(language_responses: DataFrame) -> DataFrame:
     # (no filter on the parsed map is pushed under the parse).
     parsed = (language_responses
               .filter(_ok())
-              .select(_requested_key().alias("requested_key"), "run_id", "repo_name",
+              .select(_requested_key().alias("requested_key"), "run_id", "repo_name", "requested",
                       F.from_json("body", schemas.LANGUAGE_BYTES).alias("_m"))
               .groupBy("requested_key", "run_id", "repo_name")
-              .agg(F.first(F.when(usable, langs), ignorenulls=True).alias("m")))
+              .agg(F.max_by(langs, F.when(usable, F.col("requested"))).alias("m")))
     total = F.aggregate(F.map_values("m"), F.lit(0).cast("long"), lambda acc, v: acc + v)
     with_total = parsed.select("requested_key", "run_id", "repo_name", "m",
                                F.when(total == 0, F.lit(1)).otherwise(total).alias("_total"))
