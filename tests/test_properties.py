@@ -90,3 +90,39 @@ def test_upsert_matches_newest_wins_merge(spark, store, batch):
     assert got == {k: (ts, v) for k, (ts, v, _) in expected.items()}
     twice = upsert_by_key(once, spark.createDataFrame(batch, schema), ["k"], "ts")
     assert {r.k: (r.ts, r.v) for r in twice.collect()} == got
+
+
+page = st.tuples(st.integers(1, 4),                                  # page number
+                 st.sampled_from([200, 200, 200, 502]),              # status
+                 st.integers(0, 3),                                  # elements (3 = a full page here)
+                 st.booleans())                                      # delivered twice
+fetches = st.dictionaries(st.sampled_from(["ann", "Bo", "cy"]),
+                          st.lists(page, max_size=5, unique_by=lambda p: p[0]), max_size=3)
+
+
+@SETTINGS
+@given(fetch_pages=fetches)
+def test_page_assembly_matches_the_crawl_rules(spark, fetch_pages):
+    import json
+    from hiresight.operators import ingest
+    rows, expected = [], {}
+    for login, pages in fetch_pages.items():
+        by_number = {}
+        for number, status, size, twice in pages:
+            body = json.dumps([{"name": f"{login}-{number}-{i}"} for i in range(size)]) if status == 200 else None
+            rows += [(login, number, "run-1", status, body)] * (2 if twice else 1)
+            by_number[number] = (status, size)
+        kept = []
+        for number in range(1, 4):
+            status, size = by_number.get(number, (None, 0))
+            if status != 200 or size == 0:
+                break
+            kept += [(login.lower(), number, i + 1) for i in range(size)]
+            if size < 3:
+                break
+        expected[login.lower()] = sorted(kept)
+    df = spark.createDataFrame(rows, "requested string, page int, run_id string, status int, body string")
+    got = defaultdict(list)
+    for r in ingest.assemble_pages(df, max_pages=3, page_size=3).collect():
+        got[r.requested_key].append((r.requested_key, r.page, r.pos))
+    assert {k: sorted(v) for k, v in got.items()} == {k: v for k, v in expected.items() if v}
