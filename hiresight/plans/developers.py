@@ -30,22 +30,27 @@ def developer_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def normalize_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per login from usable profile responses."""
     return ingest.normalize_profiles(read_table(spark, data_dir, "profile_responses"))
 
 
 def assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetch's repository list, following the crawl's page rules."""
     return ingest.assemble_pages(read_table(spark, data_dir, "repo_pages"))
 
 
 def normalize_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository rows (forks dropped, counters defaulted) from the pages."""
     return ingest.normalize_repos(ingest.page_elements(read_table(spark, data_dir, "repo_pages")))
 
 
 def first_repos_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetch's first ten non-fork repositories."""
     return ingest.first_repos_per_user(normalize_repos(spark, data_dir))
 
 
 def language_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per language of each usable language response, with its share."""
     return ingest.language_shares(read_table(spark, data_dir, "language_responses"))
 
 
@@ -69,54 +74,66 @@ def publish_developer_tables(spark: SparkSession, data_dir: str, out: str) -> li
 
 
 def check_developer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key checks of the ingested profile, repository and language tables."""
     return quality.check_developer_tables(*developer_tables(spark, data_dir))
 
 
 def repo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository count, stars, forks and latest push text per account."""
     profiles, repos, _ = developer_tables(spark, data_dir)
     return scoring.repo_rollup(profiles, repos)
 
 
 def recency_score(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Push-recency score per account."""
     return scoring.recency_score(repo_rollup(spark, data_dir), as_of)
 
 
 def activity_score(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Activity score per account."""
     return scoring.activity_score(repo_rollup(spark, data_dir), as_of)
 
 
 def language_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes per account and language, largest first."""
     _, _, languages = developer_tables(spark, data_dir)
     return scoring.language_totals(languages)
 
 
 def language_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entropy of each account's language mix."""
     return scoring.language_entropy(language_totals(spark, data_dir))
 
 
 def diversity_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-diversity score per account."""
     profiles, _, languages = developer_tables(spark, data_dir)
     return scoring.diversity_score(profiles, scoring.language_entropy(scoring.language_totals(languages)))
 
 
 def developer_scores(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Activity, diversity and overall score per account."""
     return scoring.developer_scores(*developer_tables(spark, data_dir), as_of)
 
 
 def top_developers(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The 100 best-scored accounts."""
     return scoring.top_developers(developer_scores(spark, data_dir, as_of))
 
 
 def primary_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's language with the most bytes."""
     return scoring.primary_languages(language_totals(spark, data_dir))
 
 
 def repo_language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language bytes by repository creation year."""
     _, repos, languages = developer_tables(spark, data_dir)
     return scoring.repo_language_trend(repos, languages)
 
 
 def language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and bytes per language across scored accounts."""
     return scoring.language_popularity(language_totals(spark, data_dir))
 
 

@@ -36,6 +36,7 @@ RANKING_SCHEMA = T.StructType([
 
 
 def listed_files(spark: SparkSession, data_dir: str, folder: str = files.DROP_FOLDER) -> DataFrame:
+    """Listed resume files of the landed listing, with their bytes and extension."""
     return files.list_resume_files(read_table(spark, data_dir, "resume_files"), folder)
 
 
@@ -46,22 +47,27 @@ def readable_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_resume_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supported resume files directly inside the drop folder."""
     return files.scan_resume_files(read_table(spark, data_dir, "resume_files"))
 
 
 def decode_resume_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of the listed txt and md files."""
     return files.decode_resume_text(listed_files(spark, data_dir))
 
 
 def extract_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text layer of the listed PDFs, flagging unreadable files."""
     return files.extract_pdf_text(listed_files(spark, data_dir))
 
 
 def extract_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate name from each readable resume."""
     return readable_texts(spark, data_dir).select("file", candidate_name(F.col("text")).alias("name"))
 
 
 def extract_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First email address in each readable resume."""
     return readable_texts(spark, data_dir).select("file", first_email(F.col("text")).alias("email"))
 
 
@@ -70,34 +76,42 @@ def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each taxonomy skill occurs in each readable resume."""
     return screening.match_skills(_hits(spark, data_dir))
 
 
 def match_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched weight, maximum and percentage per readable resume."""
     return screening.match_score(_hits(spark, data_dir))
 
 
 def skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched and missing skills per category for each readable resume."""
     return screening.skill_gaps(_hits(spark, data_dir))
 
 
 def skill_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readable resumes match each taxonomy skill."""
     return screening.skill_match_rates(_hits(spark, data_dir))
 
 
 def screen_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screening record of every listed file; unreadable PDFs become error rows."""
     return screening.screen_resumes(listed_files(spark, data_dir))
 
 
 def rank_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global rank of every screened file by match percentage."""
     return screening.rank_resumes(screen_resumes(spark, data_dir))
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, name, percentage and per-category matched counts per file."""
     return screening.coverage_summary(screening.ranked_records(screen_resumes(spark, data_dir)))
 
 
 def match_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each screening record as a JSON object."""
     return screening.match_result_json(screen_resumes(spark, data_dir))
 
 
