@@ -10,6 +10,10 @@ jobs that read a folder of landed tables:
   (:mod:`hiresight.operators.ingest`, :mod:`hiresight.operators.scoring`);
 * resume screening: resume files x weighted skill taxonomy -> ranked matches
   (:mod:`hiresight.operators.screening`).
+
+Jobs that read a landing folder and write results live in :mod:`hiresight.plans`;
+Structured Streaming versions that keep results current as files land live in
+:mod:`hiresight.streaming`.
 """
 
 __version__ = "0.1.0"
