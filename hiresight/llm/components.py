@@ -1,0 +1,34 @@
+"""Connected components of a link table, by joins that never gather a component in one place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hiresight.llm.scratch import saved
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links`` (columns ``a``, ``b``); component: its smallest node.
+
+    Alternates two steps until nothing moves. Large star: each node links its larger neighbours to
+    the smallest node it sees. Small star: each node links its smaller neighbours and itself to the
+    smallest of them. Both keep components whole and need a number of rounds that grows with the
+    logarithm of the longest path. Grouping is by minimum only, so a hub is combined before the shuffle.
+    """
+    links, seen = saved(links.select("a", "b").where("a <> b"), "components"), None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("m").alias("a"), "b").distinct()
+        down = large.select(F.greatest("a", "b").alias("n"), F.least("a", "b").alias("s")).where("n <> s")
+        low = down.groupBy("n").agg(F.min("s").alias("m"))
+        small = (down.join(low, "n").select(F.col("m").alias("a"), F.col("s").alias("b")).where("a <> b")
+                 .unionByName(low.select(F.col("m").alias("a"), F.col("n").alias("b"))).distinct())
+        links = saved(small, "components")
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == seen:
+            break
+        seen = state
+    return links.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(
+        links.select("a").distinct().select(F.col("a").alias("node"), F.col("a").alias("component")))
