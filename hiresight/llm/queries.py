@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresight.llm import byte_bpe, quality_rules, simhash
+from hiresight.llm import byte_bpe, packing, quality_rules, sharding, simhash
 from hiresight.sources.tables import table_path
 
 
@@ -36,3 +36,25 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id among the near-duplicates linked to it."""
     return simhash.near_duplicates(_documents(spark, data_dir))
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of documents with nearly equal bytes, and each document's place in its shard."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        sharding.shard_key(text, F.col("doc_id")).alias("key"))
+    return sharding.shard_by_bytes(rows, "key", "size").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of tokenised documents and their places in sequences of at most 1024 tokens."""
+    cut = _documents(spark, data_dir).select("doc_id", packing.token_pieces(F.col("text")).alias("pieces"))
+    last = F.element_at("pieces", -1)
+    pieces = (cut.withColumn("doc_tokens", last["start"] + F.octet_length(last["ids"]) / 4)
+              .select("doc_id", "doc_tokens", F.inline("pieces"))
+              .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                      F.crc32("ids").alias("ids_crc32"), F.col("doc_tokens").cast("long").alias("doc_tokens")))
+    return packing.pack_pieces(pieces, ["doc_id", "start"])
