@@ -26,7 +26,17 @@ from hiresight.llm.numbering import number_rows
 from hiresight.llm.scratch import saved
 
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 800_000
+_MARKS = ".,;:!?*$&%#|"
+
+
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else one from 256 on."""
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in prints)}
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -39,18 +49,33 @@ class _Unsafe(Exception):
 
 
 class _Ids(dict):
-    """Ids of strings, each encoded when it is first asked for."""
+    """Ids of strings, each encoded when it is first asked for.
+
+    The strings stand at the start of a text, or after a space if ``start`` (the ids of such strings) is
+    given. Words of letters go straight to the merges; marks and a line break after one are apart from it.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, before: str = ""):
-        self.tokenizer, self.before = tokenizer, before
+    def __init__(self, tokenizer: Tokenizer, start: _Ids | None = None):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.before, self.start = (" ", start) if start is not None else ("", self)
+
+    def _encode(self, part: str) -> bytes:
+        if part.isalpha():
+            spelled = (self.before + part).encode().decode("latin-1").translate(_BYTE_LETTERS)
+            return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        line, newline, rest = part.partition("\n")
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():
+            return self[line] + self.start[newline] + self.start[rest]
+        if (word := part.rstrip(_MARKS)) != part and word.isalpha():
+            return self[word] + self.start[part[len(word):]]
+        return array("I", self.tokenizer.encode(self.before + part, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, part: str) -> bytes:
         if self.before and (not part or part[0].isspace() or part[-1].isspace()):
             raise _Unsafe
         if len(self) >= _KNOWN_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(self.before + part, add_special_tokens=False).ids
-        found = self[part] = array("I", ids).tobytes()
+        found = self[part] = self._encode(part)
         return found
 
 
@@ -64,7 +89,8 @@ class WordEncoder:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self.start, self.inner = _Ids(tokenizer), _Ids(tokenizer, " ")
+        self.start = _Ids(tokenizer)
+        self.inner = _Ids(tokenizer, self.start)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as unsigned 32-bit integers."""
