@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresight.llm import byte_bpe, packing, quality_rules, sharding, simhash
+from hiresight.llm import byte_bpe, packing, quality_classifier, quality_rules, sharding, simhash, toxicity
 from hiresight.sources.tables import table_path
 
 
@@ -58,3 +58,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                       F.crc32("ids").alias("ids_crc32"), F.col("doc_tokens").cast("long").alias("doc_tokens")))
     return packing.pack_pieces(pieces, ["doc_id", "start"])
+
+
+def text_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of each document, the chance that it is well-formed, and whether to keep it."""
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    return quality_classifier.select_documents(docs, labels).select("doc_id", "expected_grade", "well_formed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a quarter of the ids is held out of training."""
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.train_toxicity(docs, labels.where(~held_out), F.col("toxic"))
+    scored = toxicity.toxicity(docs.select("doc_id", "text"), model, into="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
