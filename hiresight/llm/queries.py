@@ -5,10 +5,21 @@ Results carry sizes and digests instead of texts, so that two runs can be compar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresight.llm import byte_bpe, packing, quality_classifier, quality_rules, sharding, simhash, toxicity
+from hiresight.llm import (
+    byte_bpe,
+    fingerprints,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    toxicity,
+)
+from hiresight.llm.scratch import saved
 from hiresight.sources.tables import table_path
 
 
@@ -73,3 +84,50 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, labels.where(~held_out), F.col("toxic"))
     scored = toxicity.toxicity(docs.select("doc_id", "text"), model, into="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _listed(kinds: list[str]) -> Column:
+    """``kind:start:stop`` of all spans, by kind and start, joined by commas."""
+    def listed(kind: str) -> Column:
+        return F.transform(kind, lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["stop"]))
+    return F.array_join(F.concat(*map(listed, kinds)), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    kinds = [kind for kind, *_ in pii.KINDS]
+    return pii.find_personal_data(_documents(spark, data_dir), ["doc_id"]).select(
+        "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_listed(kinds), 256).alias("base_sha256"), _listed([*kinds, "learnt"]).alias("spans"))
+
+
+def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they are.
+
+    The edited version ends in the start of the next document instead of its own second half.
+    """
+    text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
+    rows = (fingerprints.with_next_text(_documents(spark, data_dir))
+            .select("doc_id", text.alias("text"), following.alias("following"), F.char_length(text).alias("n_chars")))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.left("text", F.col("n_chars") - half), F.left("following", half))
+    versions = {"own": F.col("text"), "edited": F.col("edited"), "next": F.col("following")}
+    keys = rows.withColumn("edited", edited).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.col("n_chars").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"), *(fingerprints.paragraph_keys(v).alias(k) for k, v in versions.items()))
+    keys = saved(keys, "paragraph-keys")
+    sketches = saved(keys.select("*", *(fingerprints.sketch(F.col(k)).alias(f"{k}_cells") for k in versions)), "sketches")
+    pairs = sketches.select("row", F.explode(F.array(*(
+        F.struct(F.lit(other).alias("other"), fingerprints.subtract(F.col("own_cells"), F.col(f"{other}_cells")).alias("cells"),
+                 F.concat("own", other).alias("keys")) for other in ("edited", "next")))).alias("pair")).select("row", "pair.*")
+    differing = (fingerprints.count_differences(pairs, ["row", "other"]).groupBy("row")
+                 .pivot("other", ["edited", "next"]).agg(F.first("differing")).withColumnsRenamed({"edited": "d_edited", "next": "d_next"}))
+
+    def alike(other: str) -> Column:
+        return (1 - F.col(f"d_{other}") / (F.size("own") + F.size(other))).alias(f"near_{other}")
+
+    def spelled(cells: str) -> Column:
+        return F.array_join(F.transform(cells, lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))), "")
+    return sketches.join(differing, "row").select(
+        "doc_id", "n_chars", "edited_sha256", spelled("own_cells").alias("fingerprint"),
+        spelled("edited_cells").alias("edited_fingerprint"), alike("edited"), alike("next"))
