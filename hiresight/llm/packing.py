@@ -230,3 +230,19 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = 1024, grain
               .rowsBetween(Window.unboundedPreceding, -1))
     return (dealt.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
             .select(*pieces.columns, "sequence_id", "offset"))
+
+
+def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, path: str | None = None,
+                   key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Where each token of ``docs`` goes: one row for each piece of a document.
+
+    ``key``, ``start`` (tokens of the document before the piece), ``length``, ``ids_crc32`` (checksum of the
+    ids as little-endian 32-bit integers), ``doc_tokens`` (``end_id`` included), ``sequence_id`` and
+    ``offset``. Null texts count as empty. Only these columns are exchanged, never texts or ids.
+    """
+    cut = docs.select(key, token_pieces(F.col(text), capacity, end_id, path).alias("pieces"))
+    last = F.element_at("pieces", -1)
+    pieces = (cut.select(key, (last["start"] + F.octet_length(last["ids"]) / 4).cast("long").alias("doc_tokens"), F.inline("pieces"))
+              .select(key, "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                      F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack_pieces(pieces, [key, "start"], capacity)

@@ -122,3 +122,28 @@ def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text") ->
               .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "value", "before"))).alias("learnt")))
     return (found.drop("_words").join(learnt, "_row", "left")
             .withColumn("learnt", F.coalesce("learnt", F.array().cast(_NONE))).drop("_row"))
+
+
+def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with every span of personal data replaced by its kind, as in ``<email>``.
+
+    Where spans overlap, the one that starts first counts. Null texts become empty.
+    """
+    kept = [c for c in docs.columns if c != text]
+    names = [f"_{i}" for i in range(len(docs.columns))]  # may clash with nothing that detection adds
+    plain = docs.select(*(F.col(c).alias(n) for c, n in zip(kept, names)), F.coalesce(text, F.lit("")).alias("_plain"))
+    found = find_personal_data(plain, [*names[:len(kept)], "_plain"], "_plain")
+
+    def marked(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(f"<{kind}>").alias("mark")))
+
+    def put(state: Column, span: Column) -> Column:
+        between = F.substring("_plain", state["at"] + 1, span["start"] - state["at"])
+        return F.when(span["start"] >= state["at"], F.struct(span["stop"].alias("at"), F.concat(state["out"], between, span["mark"]).alias("out"))
+                      ).otherwise(state)
+    spans = F.sort_array(F.concat(*map(marked, [*(kind for kind, *_ in KINDS), "learnt"])))
+    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), put,
+                         lambda s: F.concat(s["out"], F.substring("_plain", s["at"] + 1, F.char_length("_plain"))))
+    masked = F.when(F.size(spans) > 0, masked).otherwise(F.col("_plain"))
+    named = dict(zip(kept, names))
+    return found.select(*(masked.alias(c) if c == text else F.col(named[c]).alias(c) for c in docs.columns))

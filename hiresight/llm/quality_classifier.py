@@ -111,7 +111,7 @@ def train_grades(docs: DataFrame, labels: DataFrame, grade: Column, n_grades: in
     sample = labelled_sample(docs.select("doc_id", F.col(text).cast("binary").alias("data")), labels, grade, rows)
     found = sample.select("doc_id", "label", vector("data").alias("v")).toArrow().sort_by("doc_id").to_pylist()
     return fit_grades(np.array([r["label"] for r in found], np.int64),
-                      [(np.array(r["v"]["ids"]), np.array(r["v"]["weights"])) for r in found], n_grades)
+                      [(np.array(r["v"]["ids"], np.int64), np.array(r["v"]["weights"], float)) for r in found], n_grades)
 
 
 def _grader(model) -> Callable[[pa.Array], pa.Array]:

@@ -12,6 +12,7 @@ from hiresight.llm import (
     byte_bpe,
     fingerprints,
     packing,
+    passages,
     pii,
     quality_classifier,
     quality_rules,
@@ -62,13 +63,7 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of tokenised documents and their places in sequences of at most 1024 tokens."""
-    cut = _documents(spark, data_dir).select("doc_id", packing.token_pieces(F.col("text")).alias("pieces"))
-    last = F.element_at("pieces", -1)
-    pieces = (cut.withColumn("doc_tokens", last["start"] + F.octet_length(last["ids"]) / 4)
-              .select("doc_id", "doc_tokens", F.inline("pieces"))
-              .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
-                      F.crc32("ids").alias("ids_crc32"), F.col("doc_tokens").cast("long").alias("doc_tokens")))
-    return packing.pack_pieces(pieces, ["doc_id", "start"])
+    return packing.pack_documents(_documents(spark, data_dir))
 
 
 def text_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +126,10 @@ def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.join(differing, "row").select(
         "doc_id", "n_chars", "edited_sha256", spelled("own_cells").alias("fingerprint"),
         spelled("edited_cells").alias("edited_fingerprint"), alike("edited"), alike("next"))
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat a 50-word passage of an earlier one, and what is left."""
+    left = passages.remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -115,3 +115,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     named = first.join(smallest, "component").select("fp", "component_id")
     return prints.join(named, "fp").select(
         key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without near-duplicates: of each component the document with the smallest ``key`` stays.
+
+    Rows that repeat a document stay once. If no document of a component has a ``key``, its different
+    texts stay.
+    """
+    found = near_duplicates(docs, key, text)
+    stay = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_stay")).distinct()
+    return docs.join(stay, F.col(key).eqNullSafe(F.col("_stay")), "left_semi").dropDuplicates([key, text])
