@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 #: How the rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 100_000
+_KNOWN_WORDS = 300_000
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -45,11 +48,45 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
-def encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
-    """Token ids of a whole text; strings of special tokens are ordinary text."""
-    if len(text) <= PIECE_CHARS:
-        return encoding.encode_ordinary(text)
-    return [i for piece in safe_pieces(text) for i in encoding.encode_ordinary(piece)]
+class _Unsafe(Exception):
+    """White space beside a cut, where ids depend on what follows."""
+
+
+class _WordIds(dict):
+    """Ids of words that stand after a space, each encoded when it is first asked for."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self.encoding = encoding
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _Unsafe
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        found = self[word] = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
+        return found
+
+
+@cache
+def _word_ids(path: str) -> _WordIds:
+    return _WordIds(load_encoding(path))
+
+
+def encode(text: str, path: str) -> np.ndarray:
+    """Token ids of a whole text; strings of special tokens are ordinary text.
+
+    Single spaces between other characters are safe places to cut, so most texts are encoded word by word
+    and repeated words are looked up. Texts with other white space are encoded in large pieces.
+    """
+    words, encoding = _word_ids(path), load_encoding(path)
+    first, *rest = text.split(" ")
+    try:
+        if first[-1:].isspace():
+            raise _Unsafe
+        ids = array("I", encoding.encode_ordinary(first)).tobytes() + b"".join(map(words.__getitem__, rest))
+        return np.frombuffer(ids, np.uint32)
+    except _Unsafe:
+        return np.array([i for piece in safe_pieces(text) for i in encoding.encode_ordinary(piece)], np.uint32)
 
 
 def token_ids(text: Column, path: str | None = None) -> Column:
@@ -57,8 +94,9 @@ def token_ids(text: Column, path: str | None = None) -> Column:
     path = path or rank_file()
 
     def of(texts: pa.Array) -> pa.Array:
-        encoding = load_encoding(path)
-        return pa.array((encode(x.as_py() or "", encoding) for x in texts), pa.list_(pa.int32()))
+        rows = [encode(x.as_py() or "", path).astype(np.int32) for x in texts]
+        ends = np.cumsum([0, *map(len, rows)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
     return F.arrow_udf(of, "array<int>")(text)
 
 
@@ -68,5 +106,5 @@ def decoded(ids: Column, path: str | None = None) -> Column:
 
     def of(rows: pa.Array) -> pa.Array:
         encoding = load_encoding(path)
-        return pa.array((encoding.decode_bytes(x.as_py() or []) for x in rows), pa.binary())
+        return pa.array((encoding.decode_bytes(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in rows), pa.binary())
     return F.arrow_udf(of, "binary")(ids)

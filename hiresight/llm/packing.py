@@ -10,120 +10,30 @@ Only the histogram, which has a fixed number of classes, reaches the driver.
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
-from collections.abc import Callable
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from hiresight.llm.byte_bpe import encode, rank_file
 from hiresight.llm.numbering import number_rows
 from hiresight.llm.scratch import saved
 
-_SAFE = re.compile(r"(?<=\S) (?=\S)")
-_KNOWN_WORDS = 800_000
-_MARKS = ".,;:!?*$&%#|"
-
-
-def _byte_letters() -> dict[int, int]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else one from 256 on."""
-    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in prints)}
-
-
-_BYTE_LETTERS = _byte_letters()
-
-
-def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
-    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-class _Unsafe(Exception):
-    """A part with white space at an end, whose ids depend on what stands beside it."""
-
-
-class _Ids(dict):
-    """Ids of strings, each encoded when it is first asked for.
-
-    The strings stand at the start of a text, or after a space if ``start`` (the ids of such strings) is
-    given. Words of letters go straight to the merges; marks and a line break after one are apart from it.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, start: _Ids | None = None):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.before, self.start = (" ", start) if start is not None else ("", self)
-
-    def _encode(self, part: str) -> bytes:
-        if part.isalpha():
-            spelled = (self.before + part).encode().decode("latin-1").translate(_BYTE_LETTERS)
-            return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
-        line, newline, rest = part.partition("\n")
-        if line and rest and not line[-1].isspace() and not rest[0].isspace():
-            return self[line] + self.start[newline] + self.start[rest]
-        if (word := part.rstrip(_MARKS)) != part and word.isalpha():
-            return self[word] + self.start[part[len(word):]]
-        return array("I", self.tokenizer.encode(self.before + part, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, part: str) -> bytes:
-        if self.before and (not part or part[0].isspace() or part[-1].isspace()):
-            raise _Unsafe
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        found = self[part] = self._encode(part)
-        return found
-
-
-class WordEncoder:
-    """Encodes texts word by word with a byte-level tokenizer and remembers the ids of each word.
-
-    Such a tokenizer never joins what lies on both sides of a single space between two other
-    characters, so the ids of a text are the ids of its parts, each with the space before it.
-    """
-
-    def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        self.start = _Ids(tokenizer)
-        self.inner = _Ids(tokenizer, self.start)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
-        try:
-            if first[-1:].isspace():
-                raise _Unsafe
-            return self.start[first] + b"".join(map(self.inner.__getitem__, rest))
-        except _Unsafe:
-            first, *rest = _SAFE.split(text)
-            last = [" " + rest.pop()] if rest else []
-            return b"".join([self.start[first], *map(self.inner.__getitem__, rest), *map(self.start.__getitem__, last)])
-
-
-@cache
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 def token_pieces(text: Column, capacity: int = 1024, end_id: int = 0, path: str | None = None) -> Column:
     """Each text's token ids and ``end_id``, cut into pieces of at most ``capacity`` ids.
 
     An array of ``start`` (ids before the piece) and ``ids`` (unsigned 32-bit integers, little-endian).
     Null texts count as empty and give one piece that holds ``end_id`` only.
     """
-    path, width = path or tokenizer_file(), 4 * capacity
+    path, width = path or rank_file(), 4 * capacity
     kind = pa.list_(pa.struct([("start", pa.int64()), ("ids", pa.binary())]))
-    end = array("I", [end_id]).tobytes()
+    end = np.array([end_id], "<u4").tobytes()
 
     def of(texts: pa.Array) -> pa.Array:
-        encoder, out = _encoder(path), []
+        out = []
         for text in texts:
-            ids = encoder.encode(text.as_py() or "") + end
+            ids = encode(text.as_py() or "", path).astype("<u4").tobytes() + end
             out.append([{"start": i // 4, "ids": ids[i:i + width]} for i in range(0, len(ids), width)])
         return pa.array(out, kind)
     return F.arrow_udf(of, "array<struct<start: bigint, ids: binary>>")(text)

@@ -31,6 +31,7 @@ from hiresight.llm.words import covered, window_hashes, word_hashes
 
 PHRASE = 10
 _LAST_ID = 2**63 - 1
+_LETTER_SHIFTS = np.array([40, 46, 52, 58], np.uint64)
 
 
 def _least_phrases(words: np.ndarray, size: int) -> np.ndarray:
@@ -50,22 +51,32 @@ def _name_phrases(size: int) -> Callable[[pa.Array], pa.Array]:
     return name
 
 
-def _automaton(texts: list[list[bytes]], hashes: list[np.ndarray], recurring: np.ndarray) -> ahocorasick.Automaton:
-    """All phrases of ``texts`` whose hash is among ``recurring``, with a space at both ends."""
-    found = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for words, phrases in zip(texts, hashes):
-        for i in np.flatnonzero(np.isin(phrases, recurring)):
-            found.add_word(f" {b' '.join(words[i:i + PHRASE]).decode('latin-1')} ")
+def _letters(words: np.ndarray) -> tuple[int, ...]:
+    """Words as letters of an automaton: four each, of six bits of their hashes.
+
+    With few different letters a state has few ways on, which it tries one after the other.
+    """
+    return tuple((words[:, None] >> _LETTER_SHIFTS & np.uint64(63)).ravel().tolist())
+
+
+def _automaton(texts: list[np.ndarray], recurring: np.ndarray) -> ahocorasick.Automaton:
+    """The phrases of ``texts`` whose hash is among ``recurring``, each a sequence of words."""
+    found, left = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE), recurring
+    for words in texts:
+        phrases, at = np.unique(window_hashes(words, PHRASE), return_index=True)
+        new = np.isin(phrases, left, assume_unique=True)
+        for i in at[new]:
+            found.add_word(_letters(words[i:i + PHRASE]), 1)
+        if new.any():
+            left = np.setdiff1d(left, phrases[new], assume_unique=True)
     found.make_automaton()
     return found
 
 
-def _occurrences(words: list[bytes], phrases: ahocorasick.Automaton) -> np.ndarray:
-    """Index of the first word of each occurrence of a phrase, one letter standing for one byte."""
-    text = f" {b' '.join(words).decode('latin-1')} "
-    ends = np.fromiter((end for end, _ in phrases.iter(text)), np.int64)
-    after = np.cumsum([len(w) + 1 for w in words])  # where the space after each word stands
-    return np.searchsorted(after, ends) - PHRASE + 1
+def _occurrences(words: np.ndarray, phrases: ahocorasick.Automaton) -> np.ndarray:
+    """Index of the first word of each occurrence of a phrase."""
+    ends = np.fromiter((end for end, _ in phrases.iter(_letters(words))), np.int64) + 1
+    return ends[ends % len(_LETTER_SHIFTS) == 0] // len(_LETTER_SHIFTS) - PHRASE
 
 
 def _report_windows(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -73,16 +84,14 @@ def _report_windows(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def report(docs: pa.Table, recurring: pa.Table) -> pa.Table:
         found, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         if docs.num_rows and recurring.num_rows:
-            texts = [(x or b"").split() for x in docs["data"].to_pylist()]
-            hashes = [word_hashes(x.as_py() or b"") for x in docs["data"]]
-            names = np.unique(recurring["phrase"].to_numpy()).view(np.uint64)
-            phrases = _automaton(texts, [window_hashes(h, PHRASE) for h in hashes], names)
-            for doc, words, hashed in zip(docs["id"].to_pylist(), texts, hashes):
+            texts = [word_hashes(x.as_py() or b"") for x in docs["data"]]
+            phrases = _automaton(texts, np.unique(recurring["phrase"].to_numpy().view(np.uint64)))
+            for doc, words in zip(docs["id"].to_pylist(), texts):
                 if len(words) >= size and len(phrases):
                     at = _occurrences(words, phrases)
                     reach = size - PHRASE + 1  # windows that hold a phrase start up to this many words before its end
                     starts = covered(at, reach, len(words) + reach)[reach - 1:][:len(words) - size + 1]
-                    found.append(np.unique(window_hashes(hashed, size)[starts]))
+                    found.append(np.unique(window_hashes(words, size)[starts]))
                     ids.append(np.full(len(found[-1]), doc))
         windows, ids = np.concatenate(found), np.concatenate(ids)
         order = np.lexsort((ids, windows))
