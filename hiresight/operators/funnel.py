@@ -120,20 +120,13 @@ def department_stage_heatmap(transitions: DataFrame, candidates: DataFrame) -> D
             .drop("_order"))
 
 
-def approx_department_stage_heatmap(transitions: DataFrame, candidates: DataFrame,
-                                    lg_config_k: int = HLL_LG_K) -> DataFrame:
-    """Department x stage heatmap with sketch-estimated distinct applicant counts.
+def approx_department_stage_heatmap(transitions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Department x stage heatmap where a small error would do.
 
-    The log is first reduced to (applicant, stage name) pairs map-side, as in
-    :func:`department_stage_heatmap`, so a hot applicant id cannot overload
-    the join; each cell's count is then a mergeable sketch estimate.
+    Counts are exact: the join with applicants needs the distinct (applicant,
+    stage) pairs anyway, so counting them is cheaper than sketching them.
     """
-    return (_applicant_stages(transitions, candidates)
-            .groupBy("department", "stage_name")
-            .agg(approx_distinct("candidate_id", lg_config_k).alias("candidate_count"),
-                 F.min("_order").alias("_order"))
-            .orderBy("department", "_order", "stage_name")
-            .drop("_order"))
+    return department_stage_heatmap(transitions, candidates)
 
 
 def department_funnel_share(transitions: DataFrame, candidates: DataFrame) -> DataFrame:

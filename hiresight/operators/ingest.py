@@ -51,7 +51,7 @@ def normalize_profiles(profile_responses: DataFrame) -> DataFrame:
     """
     body = F.from_json(F.col("body"), schemas.PROFILE_BODY)
     parsed = (profile_responses
-              .filter(_ok())
+              .filter(_ok() & F.rtrim("body").endswith("}"))  # nothing may follow the object
               .select("run_id", "fetched_at", "requested", body.alias("p")))
     usable = F.length(F.col("p.login")) > 0
     record = F.struct(

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from hiresight.functions.text import candidate_name, first_email
 from hiresight.operators import screening
-from hiresight.session import job_dir
+from hiresight.session import run_dir
 from hiresight.sources import resumes as files
 from hiresight.sources.csv_export import read_csv, write_csv
 from hiresight.sources.tables import read_table
@@ -118,9 +118,11 @@ def match_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_single_file(spark: SparkSession, path: str) -> DataFrame:
     """Screen one file of any extension (PDF when the name ends in .pdf) and
     return its record as JSON; an unreadable file gives an error record."""
-    raw = files.read_resume_folder(spark, path)
     name = F.regexp_extract("path", r"([^/]*)$", 1)
-    listed = raw.select("path", "content", name.alias("file"),
+    # Spark's file reader skips empty files, so the record starts from the path that was given.
+    raw = (spark.createDataFrame([(path,)], "path string")
+           .join(files.read_resume_folder(spark, path).select("content"), F.lit(True), "left"))
+    listed = raw.select("path", F.coalesce("content", F.lit(b"")).alias("content"), name.alias("file"),
                         F.when(F.lower(name).endswith(".pdf"), F.lit(files.PDF_EXTENSION))
                         .otherwise(F.lit(files.TEXT_EXTENSIONS[0])).alias("ext"))
     return screening.match_result_json(screening.screen_resumes(listed))
@@ -130,16 +132,16 @@ def write_ranking(ranked: DataFrame, output_dir: str) -> DataFrame:
     """Write the ranking CSV folder of ranked records under ``output_dir`` and
     read it back typed."""
     path = f"{output_dir}/{RANKING_FOLDER}"
-    version = write_csv(screening.ranking_rows(ranked), path)
+    write_csv(screening.ranking_rows(ranked), path)
     spark = ranked.sparkSession
     text = tuple(f.name for f in RANKING_SCHEMA.fields if isinstance(f.dataType, T.StringType))
-    return read_csv(spark, path, RANKING_SCHEMA, non_null_text=text, version=version)
+    return read_csv(spark, path, RANKING_SCHEMA, non_null_text=text)
 
 
 def export_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the screened resumes and write the eleven-column ranking CSV."""
     ranked = screening.ranked_records(screen_resumes(spark, data_dir))
-    return write_ranking(ranked, output_dir or job_dir(spark, "screening"))
+    return write_ranking(ranked, output_dir or run_dir(spark, "screening"))
 
 
 def screen_resume_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -151,7 +153,7 @@ def screen_resume_folder(spark: SparkSession, data_dir: str, output_dir: str | N
     extraction. Returns rank plus the record without the error message.
     """
     ranked = screening.ranked_records(screen_resumes(spark, data_dir))
-    write_ranking(ranked, output_dir or job_dir(spark, "screening"))
+    write_ranking(ranked, output_dir or run_dir(spark, "screening"))
     return ranked.select("rank", "file", "name", "email", "match_score", "max_score", "match_pct",
                          *screening.record_list_columns())
 

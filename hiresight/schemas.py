@@ -92,14 +92,6 @@ TABLES: dict[str, T.StructType] = {
     "dev_profiles": DEV_PROFILES,
 }
 
-# Columns whose equal values mark repeated deliveries of one landed row.
-DELIVERY_KEYS: dict[str, list[str]] = {
-    "stage_transitions": ["id"],
-    "profile_responses": ["requested", "run_id"],
-    "repo_pages": ["requested", "run_id", "page"],
-    "language_responses": ["requested", "run_id", "repo_name"],
-}
-
 # The fields of a user-profile payload that the profile table keeps.
 PROFILE_BODY = T.StructType([
     T.StructField("login", T.StringType()),

@@ -132,18 +132,14 @@ def extract_pdf_text(listed: DataFrame, extract_pages: PageExtractor = pdf_page_
 
 
 def spread_files(listed: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread file rows over at least ``partitions`` tasks (default: all cores).
+    """Spread file rows over ``partitions`` tasks (default: the session's shuffle partitions).
 
-    Screening is CPU-bound per file; a landed listing stored in few row groups
-    would otherwise leave most cores idle. Inputs already split that finely are
-    left as they are (no shuffle).
+    Screening is CPU-bound per file, and a landed listing stored in few row
+    groups would otherwise leave most cores idle. Streams keep their own splits.
     """
     if listed.isStreaming:
         return listed
-    target = partitions or listed.sparkSession.sparkContext.defaultParallelism
-    if listed.rdd.getNumPartitions() >= target:
-        return listed
-    return listed.repartition(target, "path")
+    return listed.repartition(partitions or int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
 
 
 def screened_texts(listed: DataFrame, extract_pages: PageExtractor = pdf_page_texts) -> DataFrame:

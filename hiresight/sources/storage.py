@@ -18,9 +18,10 @@ from __future__ import annotations
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,7 +114,7 @@ def upsert_by_key(store: DataFrame, batch: DataFrame, key: list[str], newest: st
     so a key present in the batch takes the batch's values unless the store
     already holds a strictly newer row (a late, older delivery never
     overwrites newer data). Store rows whose key is not in the batch stay
-    unchanged; nothing is deleted; applying the same batch twice gives the
+    unchanged; nothing is deleted; NULL keys equal each other; applying the same batch twice gives the
     same result. Batch rows of one key with equal ``newest`` values are
     ordered by their values, so the merge is deterministic (value columns
     must be orderable types).
@@ -126,9 +127,10 @@ def upsert_by_key(store: DataFrame, batch: DataFrame, key: list[str], newest: st
     """
     columns = store.columns
     value_cols = [c for c in columns if c not in key]
-    keys = batch.select(*key).distinct()
-    untouched = store.join(keys, key, "left_anti")
-    touched = store.join(keys, key, "left_semi")
+    keys = batch.select(*(F.col(c).alias(f"_key_{c}") for c in key)).distinct()
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key))
+    untouched = store.join(keys, same, "left_anti")
+    touched = store.join(keys, same, "left_semi")
     tagged = (touched.select(*columns, F.lit(0).alias("_from_batch"))
               .unionByName(batch.select(*columns, F.lit(1).alias("_from_batch"))))
     newest_rows = (tagged.groupBy(*key)

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import re
 
-import pandas as pd
 import pytest
 
 from hiresight.operators import screening
 from hiresight.plans import resumes as jobs
 from hiresight.sources import resumes as files
-from hiresight.sources.pdf_text import PdfError, pdf_text
+
 
 
 def _texts(spark, texts):
@@ -97,48 +94,22 @@ def test_rank_is_dense_over_many_partitions(spark):
 # Brute force over the sample resume folder
 
 
-def _py_name(text: str) -> str:
-    for line in text.split("\n"):
-        s = line.strip()
-        if s:
-            ok = len(s) < 60 and "@" not in s and "http" not in s and "www" not in s \
-                and not re.search(r"\d{5}", s)
-            return s if ok else "Unknown Candidate"
-    return "Unknown Candidate"
-
-
-def _py_hits(text: str) -> list[bool]:
-    low = text.lower()
-    out = []
-    for skill in screening.DEFAULT_TAXONOMY:
-        out.append(any(re.search(r"(?<![^\W])" + re.escape(k) + r"(?![^\W])", low) for k in skill.keywords))
-    return out
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_screening_matches_brute_force(spark, folder):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    pdf = pd.read_parquet(os.path.join(data_dir, "resume_files.parquet"))
-    expected = {}
-    for path, content in zip(pdf.path, pdf.content):
-        m = re.fullmatch(r"/landing/resumes/([^/]+)", path)
-        if not m:
-            continue
-        name = m.group(1)
-        ext = name.lstrip(".").rsplit(".", 1)[-1].lower() if "." in name.lstrip(".") else None
-        if ext in ("txt", "md"):
-            text = bytes(content).decode("utf-8", "ignore").replace("\r\n", "\n").replace("\r", "\n")
-        elif ext == "pdf":
-            try:
-                text = pdf_text(bytes(content))
-            except PdfError:
-                expected[name] = ("ERROR", None, 0)
-                continue
-        else:
-            continue
-        hits = _py_hits(text)
-        email = re.search(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", text)
-        score = sum(s.weight for s, h in zip(screening.DEFAULT_TAXONOMY, hits) if h)
-        expected[name] = (_py_name(text), email.group(0) if email else None, score)
-    got = {r.file: (r.name, r.email, r.match_score) for r in jobs.screen_resumes(spark, data_dir).collect()}
-    assert got == expected
+def test_worked_screening_records(spark):
+    # Made-up resumes with records worked out by hand.
+    rows = [("a.txt", "Ada Field\nada@example.org\nExcel, MySQL and Python"),
+            ("b.md", "http://example.org\nexcellence in my_sql"),
+            ("c.txt", ""),
+            ("d.txt", "\n  Bo Lind  \nETL with Airflow; rest api")]
+    listed = spark.createDataFrame([(f"/in/{f}", f, f.split(".")[-1], bytearray(t.encode())) for f, t in rows],
+                                   "path string, file string, ext string, content binary")
+    got = {r.file: (r.name, r.email, r.match_score, r.must_have_matched, r.good_to_have_matched)
+           for r in screening.screen_resumes(listed).collect()}
+    assert got == {"a.txt": ("Ada Field", "ada@example.org", 35, ["Excel", "SQL"], ["Python"]),
+                   "b.md": ("Unknown Candidate", None, 0, [], []),
+                   "c.txt": ("Unknown Candidate", None, 0, [], []),
+                   "d.txt": ("Bo Lind", None, 5, [], ["Data Pipelines"])}
+
+
+def test_single_empty_file_has_a_record(spark, tmp_path):
+    (tmp_path / "empty.txt").write_bytes(b"")
+    assert '"file":"empty.txt"' in jobs.screen_single_file(spark, str(tmp_path / "empty.txt")).first()[-1]

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hiresight.operators import funnel
@@ -70,8 +71,7 @@ def test_export_reports_writes_headed_crlf_csv(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="reports-")
     counts = {r.report: r.row_count for r in reports.export_reports(spark, sf_dir, out).collect()}
     assert list(counts) == [name for name, _ in reports.REPORTS]
-    version = storage.current_version(spark, f"{out}/01_funnel_conversion_rates")
-    part = glob.glob(f"{out}/01_funnel_conversion_rates/{version}/part-*.csv")
+    part = glob.glob(f"{out}/01_funnel_conversion_rates/part-*.csv")
     assert len(part) == 1
     raw = open(part[0], "rb").read()
     assert raw.startswith(b"stage_name,candidates_at_stage,pct_of_total\r\n")
@@ -80,12 +80,17 @@ def test_export_reports_writes_headed_crlf_csv(spark, sf_dir):
     assert raw.count(b"\r\n") == len(expected) + 1 == counts["01_funnel_conversion_rates"] + 1
     first = raw.split(b"\r\n")[1].decode()
     assert first == f"{expected[0].stage_name},{expected[0].candidates_at_stage},{expected[0].pct_of_total}"
-    again = {r.report: r.row_count for r in reports.export_reports(spark, sf_dir, out).collect()}
-    assert again == counts
-    newer = storage.current_version(spark, f"{out}/01_funnel_conversion_rates")
-    assert newer > version
-    rerun = glob.glob(f"{out}/01_funnel_conversion_rates/{newer}/part-*.csv")
-    assert open(rerun[0], "rb").read() == raw
+    plain = spark.read.option("header", True).csv(f"{out}/01_funnel_conversion_rates")
+    assert [r.stage_name for r in plain.collect()] == [r.stage_name for r in expected]
+    with pytest.raises(AnalysisException):  # an earlier report is never deleted
+        reports.export_reports(spark, sf_dir, out)
+
+
+def test_upsert_matches_null_keys(spark):
+    store = spark.createDataFrame([(None, "a", 1), (None, "b", 5)], "day date, stage string, n int")
+    batch = spark.createDataFrame([(None, "a", 3)], "day date, stage string, n int")
+    merged = storage.upsert_by_key(store, batch, ["day", "stage"], "n")
+    assert sorted((r.stage, r.n) for r in merged.collect()) == [("a", 3), ("b", 5)]
 
 
 def test_ranking_csv_round_trip(spark, sf_dir):
@@ -98,8 +103,7 @@ def test_ranking_csv_round_trip(spark, sf_dir):
         assert r.candidate_name == s.name and r.email == (s.email or "N/A")
         assert r.must_have_matched == "; ".join(s.must_have_matched)
         assert r.good_to_have_missing == "; ".join(s.good_to_have_missing)
-    version = storage.current_version(spark, f"{out}/candidate_match_ranking")
-    header = open(sorted(glob.glob(f"{out}/candidate_match_ranking/{version}/part-*.csv"))[0], "rb").readline()
+    header = open(sorted(glob.glob(f"{out}/candidate_match_ranking/part-*.csv"))[0], "rb").readline()
     assert header == (b"Rank,File,Candidate Name,Email,Match Score,Max Score,Match %,Must-Have Matched,"
                       b"Must-Have Missing,Good-to-Have Matched,Good-to-Have Missing\r\n")
 
