@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 #: How the rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 100_000
-_KNOWN_WORDS = 300_000
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -48,45 +47,12 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
-class _Unsafe(Exception):
-    """White space beside a cut, where ids depend on what follows."""
-
-
-class _WordIds(dict):
-    """Ids of words that stand after a space, each encoded when it is first asked for."""
-
-    def __init__(self, encoding: tiktoken.Encoding):
-        self.encoding = encoding
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Unsafe
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        found = self[word] = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
-        return found
-
-
-@cache
-def _word_ids(path: str) -> _WordIds:
-    return _WordIds(load_encoding(path))
-
-
 def encode(text: str, path: str) -> np.ndarray:
-    """Token ids of a whole text; strings of special tokens are ordinary text.
-
-    Single spaces between other characters are safe places to cut, so most texts are encoded word by word
-    and repeated words are looked up. Texts with other white space are encoded in large pieces.
-    """
-    words, encoding = _word_ids(path), load_encoding(path)
-    first, *rest = text.split(" ")
-    try:
-        if first[-1:].isspace():
-            raise _Unsafe
-        ids = array("I", encoding.encode_ordinary(first)).tobytes() + b"".join(map(words.__getitem__, rest))
-        return np.frombuffer(ids, np.uint32)
-    except _Unsafe:
-        return np.array([i for piece in safe_pieces(text) for i in encoding.encode_ordinary(piece)], np.uint32)
+    """Token ids of a whole text; strings of special tokens are ordinary text."""
+    encoding, ids = load_encoding(path), array("I")
+    for piece in safe_pieces(text):
+        ids.extend(encoding.encode_ordinary(piece))
+    return np.array(ids, np.uint32)
 
 
 def token_ids(text: Column, path: str | None = None) -> Column:
