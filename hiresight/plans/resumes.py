@@ -119,12 +119,9 @@ def screen_single_file(spark: SparkSession, path: str) -> DataFrame:
     """Screen one file of any extension (PDF when the name ends in .pdf) and
     return its record as JSON; an unreadable file gives an error record."""
     name = F.regexp_extract("path", r"([^/]*)$", 1)
-    # Spark's file reader skips empty files, so the record starts from the path that was given.
-    raw = (spark.createDataFrame([(path,)], "path string")
-           .join(files.read_resume_folder(spark, path).select("content"), F.lit(True), "left"))
-    listed = raw.select("path", F.coalesce("content", F.lit(b"")).alias("content"), name.alias("file"),
-                        F.when(F.lower(name).endswith(".pdf"), F.lit(files.PDF_EXTENSION))
-                        .otherwise(F.lit(files.TEXT_EXTENSIONS[0])).alias("ext"))
+    listed = files.read_contents(files.list_stored_files(spark, path)).select(
+        "path", "content", name.alias("file"),
+        F.when(F.lower(name).endswith(".pdf"), F.lit(files.PDF_EXTENSION)).otherwise(F.lit(files.TEXT_EXTENSIONS[0])).alias("ext"))
     return screening.match_result_json(screening.screen_resumes(listed))
 
 
@@ -159,13 +156,12 @@ def screen_resume_folder(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def screen_stored_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """The whole screening job over a folder on storage (read with ``binaryFile``).
+    """The whole screening job over a folder on storage.
 
-    Same steps as :func:`screen_resume_folder`; files in sub-folders and
-    unsupported extensions are skipped, and Spark's file reader does not see
-    names starting with '_' or '.'.
+    Same steps as :func:`screen_resume_folder`; files in sub-folders and with
+    unsupported extensions are skipped.
     """
-    listed = files.list_resume_files(files.read_resume_folder(spark, folder), folder)
+    listed = files.read_resume_folder(spark, folder)
     ranked = screening.ranked_records(screening.screen_resumes(listed))
     write_ranking(ranked, output_dir)
     return ranked.select("rank", "file", "name", "email", "match_score", "max_score", "match_pct",

@@ -2,21 +2,21 @@
 
 A *file table* has one row per file: ``path``, ``modified_at``, ``length`` and
 ``content`` (bytes). It can come from a landed listing table or straight from
-storage through Spark's ``binaryFile`` source (:func:`read_resume_folder`).
+storage (:func:`read_resume_folder`).
 
-Text files are decoded JVM-side. Only PDF rows cross to Python workers, in
-Arrow batches through ``mapInPandas``, where a per-file extractor turns bytes
-into page texts.
+Text files are decoded JVM-side. Only the bytes of PDFs cross to Python
+workers, in Arrow batches, where a per-file extractor turns them into page
+texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hiresight.sources.pdf_text import pdf_page_texts
 
@@ -29,12 +29,7 @@ PDF_EXTENSION = "pdf"
 _MARK = "\uffff"
 _REPLACEMENT = "\ufffd"
 
-PDF_RESULT = T.StructType([
-    T.StructField("file", T.StringType()),
-    T.StructField("readable", T.BooleanType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
+_PDF_TEXT = pa.struct([("readable", pa.bool_()), ("text", pa.string()), ("error", pa.string())])
 
 
 def file_extension(name: Column) -> Column:
@@ -66,15 +61,50 @@ def scan_resume_files(files: DataFrame, folder: str = DROP_FOLDER) -> DataFrame:
     return list_resume_files(files, folder).select("file", "path", "length")
 
 
-def read_resume_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A file table read from storage with Spark's ``binaryFile`` source.
-
-    Spark skips names starting with '_' or '.', so such files are not seen
-    through this reader; a landed listing table keeps them.
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            system, place = fs.FileSystem.from_uri(path)
+            found = system.get_file_info(place)
+            if found.type == fs.FileType.Directory:
+                inside = system.get_file_info(fs.FileSelector(place))
+                files = [(f"{path.rstrip('/')}/{f.base_name}", f) for f in inside if f.is_file]
+            elif found.is_file:
+                files = [(path, found)]
+            else:
+                raise FileNotFoundError(path)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([name for name, _ in files], pa.string()),
+                pa.array([f.mtime for _, f in files], pa.timestamp("us", "UTC")),
+                pa.array([f.size for _, f in files], pa.int64())], ["path", "modified_at", "length"])
+
+
+def list_stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files directly in a folder on storage, or the one file at ``path``: path, modified_at, length.
+
+    A task lists them, so no name passes through the driver. Empty files and names starting with '_' or
+    '.', which Spark's own file sources skip, are listed too. A missing path fails the job.
     """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-            .select(F.regexp_replace("path", r"^file:", "").alias("path"),
-                    F.col("modificationTime").alias("modified_at"), "length", "content"))
+    return spark.createDataFrame([(path,)], "path string").mapInArrow(
+        _list_folders, "path string, modified_at timestamp, length bigint")
+
+
+def _read_contents(paths: pa.Array) -> pa.Array:
+    def content(path: str) -> bytes:
+        system, place = fs.FileSystem.from_uri(path)
+        with system.open_input_stream(place) as file:
+            return file.read()
+    return pa.array(map(content, paths.to_pylist()), pa.binary())
+
+
+def read_contents(files: DataFrame) -> DataFrame:
+    """``files`` with ``content``, the bytes of the file at each ``path``, read by the tasks."""
+    return spread_files(files).withColumn("content", F.arrow_udf(_read_contents, "binary")("path"))
+
+
+def read_resume_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The supported resume files directly in a folder on storage, with their bytes."""
+    return read_contents(list_resume_files(list_stored_files(spark, folder), folder))
 
 
 def decode_utf8(content: Column) -> Column:
@@ -102,22 +132,23 @@ def decode_resume_text(listed: DataFrame) -> DataFrame:
 PageExtractor = Callable[[bytes], list[str]]
 
 
-def _pdf_batches(extract_pages: PageExtractor):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            readable, texts, errors = [], [], []
-            for content in batch["content"]:
-                try:
-                    pages = extract_pages(bytes(content) if content is not None else b"")
-                    texts.append("".join(p + "\n" for p in pages if p))
-                    readable.append(True)
-                    errors.append(None)
-                except Exception as exc:  # any failure makes the file an error row
-                    texts.append(None)
-                    readable.append(False)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"file": batch["file"], "readable": readable, "text": texts, "error": errors})
-    return run
+def pdf_layer(content: Column, extract_pages: PageExtractor = pdf_page_texts) -> Column:
+    """``readable``, ``text`` and ``error`` of each PDF's bytes; NULL bytes are no PDF and give NULLs."""
+    def layer(data: bytes | None) -> dict | None:
+        if data is None:
+            return None
+        try:
+            return {"readable": True, "text": "".join(p + "\n" for p in extract_pages(data) if p)}
+        except Exception as exc:  # any failure makes the file an error row
+            return {"readable": False, "error": f"{type(exc).__name__}: {exc}"}
+
+    def layers(contents: pa.Array) -> pa.Array:
+        return pa.array((layer(x.as_py()) for x in contents), _PDF_TEXT)
+    return F.arrow_udf(layers, "readable boolean, text string, error string")(content)
+
+
+def _pdf_bytes() -> Column:
+    return F.when(F.col("ext") == PDF_EXTENSION, F.coalesce("content", F.lit(b"")))
 
 
 def extract_pdf_text(listed: DataFrame, extract_pages: PageExtractor = pdf_page_texts) -> DataFrame:
@@ -127,8 +158,8 @@ def extract_pdf_text(listed: DataFrame, extract_pages: PageExtractor = pdf_page_
     truncated, no cross-reference) give ``readable = false``, NULL text and a
     message. ``extract_pages`` maps a file's bytes to its page texts.
     """
-    pdfs = listed.filter(F.col("ext") == PDF_EXTENSION).select("file", "content")
-    return pdfs.mapInPandas(_pdf_batches(extract_pages), PDF_RESULT)
+    return (listed.filter(F.col("ext") == PDF_EXTENSION)
+            .select("file", pdf_layer(_pdf_bytes(), extract_pages).alias("pdf")).select("file", "pdf.*"))
 
 
 def spread_files(listed: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -148,7 +179,7 @@ def screened_texts(listed: DataFrame, extract_pages: PageExtractor = pdf_page_te
     Text files always have text; a PDF has its text layer, or NULL text and an
     error message when it cannot be read.
     """
-    listed = spread_files(listed)
-    texts = decode_resume_text(listed).select("file", "text", F.lit(None).cast("string").alias("error"))
-    pdfs = extract_pdf_text(listed, extract_pages).select("file", "text", "error")
-    return texts.unionByName(pdfs)
+    read = spread_files(listed).select("file", "ext", "content", pdf_layer(_pdf_bytes(), extract_pages).alias("pdf"))
+    is_pdf = F.col("ext") == PDF_EXTENSION
+    return read.select("file", F.when(is_pdf, F.col("pdf.text")).otherwise(decode_utf8(F.col("content"))).alias("text"),
+                       F.col("pdf.error").alias("error"))

@@ -9,7 +9,7 @@ import pytest
 from hiresight.operators import screening
 from hiresight.plans import resumes as jobs
 from hiresight.sources import resumes as files
-
+from tests.test_pdf_text import pdf_with_table
 
 
 def _texts(spark, texts):
@@ -113,3 +113,18 @@ def test_worked_screening_records(spark):
 def test_single_empty_file_has_a_record(spark, tmp_path):
     (tmp_path / "empty.txt").write_bytes(b"")
     assert '"file":"empty.txt"' in jobs.screen_single_file(spark, str(tmp_path / "empty.txt")).first()[-1]
+
+
+def test_stored_folder_keeps_empty_and_hidden_looking_files(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    content = {"_a.txt": b"Ada Field\nSQL", ".b.md": b"Bo Lind\nExcel", "empty.txt": b"", "empty.pdf": b"", "skipped.doc": b"SQL",
+               "c d%20.pdf": pdf_with_table([b"<< /Length 44 >>\nstream\n" + b"BT (Cy Moor) Tj 0 -14 Td (Power BI) Tj ET".ljust(44)
+                                             + b"\nendstream"])}
+    for name, data in content.items():
+        (folder / name).write_bytes(data)
+    got = {r.file: (r.name, r.must_have_matched)
+           for r in jobs.screen_stored_folder(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert got == {"_a.txt": ("Ada Field", ["SQL"]), ".b.md": ("Bo Lind", ["Excel"]), "empty.txt": ("Unknown Candidate", []),
+                   "empty.pdf": ("ERROR", []), "c d%20.pdf": ("Cy Moor", ["Power BI"])}
+    assert '"name":"Ada Field"' in jobs.screen_single_file(spark, str(folder / "_a.txt")).first()[-1]
