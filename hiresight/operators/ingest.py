@@ -186,17 +186,23 @@ def build_developer_tables(profile_responses: DataFrame, repo_pages: DataFrame,
 
     Each account uses the fetch of its kept profile; pages and language
     responses of other runs are ignored. Languages are kept only for the
-    account's first ten repositories.
+    account's first ten repositories. Responses of other runs are dropped
+    before their bodies are parsed.
     """
     profiles = normalize_profiles(profile_responses)
     fetches = profiles.select(F.lower("username").alias("requested_key"), "run_id", "username")
-    repos_all = normalize_repos(page_elements(repo_pages))
+
+    def of_kept_runs(responses: DataFrame) -> DataFrame:
+        keyed = responses.withColumn("requested_key", _requested_key())
+        return keyed.join(fetches, ["requested_key", "run_id"], "left_semi").select(responses.columns)
+
+    repos_all = normalize_repos(page_elements(of_kept_runs(repo_pages)))
     repos = (repos_all.join(fetches, ["requested_key", "run_id"])
              .select("username", "repo_name", "description", "language", "stars", "forks",
                      "open_issues", "size_kb", "created_at", "updated_at", "pushed_at",
                      "run_id", "page", "pos"))
     first = first_repos_per_user(repos_all).select("requested_key", "run_id", "repo_name")
-    languages = (language_shares(language_responses)
+    languages = (language_shares(of_kept_runs(language_responses))
                  .join(first, ["requested_key", "run_id", "repo_name"], "left_semi")
                  .join(fetches, ["requested_key", "run_id"])
                  .select("username", "repo_name", "language", "bytes", "percentage", "run_id"))
