@@ -1,16 +1,16 @@
 """Toxic language by two class-conditional Kneser-Ney models over the letters of words.
 
 One model reads toxic texts, the other ordinary ones. Both predict each letter of a word from the four
-before it and fall back to the same lower-order model, whose counts come from both classes. So a rare
-expression differs between the models only as far as its class has evidence for it, and an unseen form
-of a known stem is still recognised. Each word's log-likelihoods are divided by its length and compared;
+before it and fall back to the same lower-order model, whose counts come from the words of the whole
+corpus, labelled or not. So a rare expression differs between the models only as far as its class has
+evidence for it, and an unseen form of a known stem is still recognised. Each word's log-likelihoods are divided by its length and compared;
 a text is judged by its most toxic words and by its average word, as an insult in a long text is one too.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from math import log
 
 import numpy as np
@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.llm.labelled import labelled_sample
+from hiresight.llm.scratch import saved
 
 ORDER = 5
 DISCOUNT = 0.75
 _KNOWN_WORDS = 500_000
+_MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 
 
 def grams(word: str, order: int = ORDER) -> list[str]:
@@ -33,16 +35,33 @@ def grams(word: str, order: int = ORDER) -> list[str]:
 
 def letters(word: str) -> str:
     """A lower-cased word without the marks around it."""
-    return word.strip("".join(c for c in map(chr, range(33, 127)) if not c.isalnum()))
+    return word.strip(_MARKS)
+
+
+class SharedModel:
+    """Kneser-Ney probability of a run's last letter from continuation counts: in how many longer runs it ends."""
+
+    def __init__(self, endings: Iterable[tuple[str, int]]):
+        """``endings``: runs shorter than ``ORDER`` and how many different letters come before each."""
+        self.after: dict[str, dict[str, int]] = defaultdict(dict)
+        for run, n in endings:
+            self.after[run[:-1]][run[-1]] = n
+        self.sums = {h: sum(c.values()) for h, c in self.after.items()}
+        self.known: dict[str, float] = {}
+
+    def chance(self, run: str) -> float:
+        if run not in self.known:
+            h, after = run[:-1], self.after.get(run[:-1], {})
+            back = self.chance(run[1:]) if h else 1 / (1 + len(after))
+            self.known[run] = (max(after.get(run[-1], 0) - DISCOUNT, 0) + DISCOUNT * len(after) * back) / self.sums[h] if after else back
+        return self.known[run]
 
 
 class LetterModels:
     """Both models, reduced to what a comparison needs: a log ratio for each letter run and context."""
 
-    def __init__(self, counts: Iterable[tuple[str, int, int]]):
+    def __init__(self, counts: list[tuple[str, int, int]], shared: SharedModel):
         """``counts``: letter runs of ``ORDER`` with their counts in ordinary and in toxic texts."""
-        counts = list(counts)
-        shared = self._shared({run for run, *_ in counts})
         self.runs: dict[str, float] = {}
         total, kinds = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
         for run, *seen in counts:
@@ -53,30 +72,10 @@ class LetterModels:
         rest = {h: [DISCOUNT * kinds[h][c] / total[h][c] if total[h][c] else 1.0 for c in (0, 1)] for h in total}
         self.contexts = {h: log(toxic / ordinary) for h, (ordinary, toxic) in rest.items()}
         for run, *seen in counts:
-            h, back = run[:-1], shared(run[1:])
+            h, back = run[:-1], shared.chance(run[1:])
             ordinary, toxic = (max(seen[c] - DISCOUNT, 0) / max(total[h][c], 1) + rest[h][c] * back for c in (0, 1))
             self.runs[run] = log(toxic / ordinary)
 
-    @staticmethod
-    def _shared(runs: set[str]) -> Callable[[str], float]:
-        """Kneser-Ney probability of a run's last letter from continuation counts: in how many longer runs it ends."""
-        after: dict[str, Counter] = defaultdict(Counter)
-        while runs and len(next(iter(runs))) > 1:
-            shorter = Counter(run[1:] for run in runs)
-            for run, n in shorter.items():
-                after[run[:-1]][run[-1]] = n
-            runs = set(shorter)
-        sums = {h: sum(c.values()) for h, c in after.items()}
-        known: dict[str, float] = {}
-
-        def chance(run: str) -> float:
-            if run not in known:
-                h, a = run[:-1], run[-1]
-                back = chance(run[1:]) if h else 1 / (1 + len(after[""]))
-                known[run] = (max(after[h][a] - DISCOUNT, 0) + DISCOUNT * len(after[h]) * back) / sums[h] if h in sums else back
-            return known[run]
-        return chance
-
     def compare(self, word: str) -> float:
         """Toxic minus ordinary log-likelihood of a word, for each letter."""
         found = grams(word)
@@ -127,23 +126,60 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.scale @ [*evidence(self.words, text), 1.0], -30, 30))))
 
 
+def _tuples(rows: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
+
+
 def _count_runs(runs: pa.Array) -> pa.Array:
     return pa.array([grams(letters(w.as_py())) for w in runs], pa.list_(pa.string()))
 
 
+def _runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The letter runs of all words of a task's texts; most repeats are left out."""
+    words: set[str] = set()
+    runs: set[str] = set()
+    for batch in batches:
+        found = set()
+        for text in batch.column(0):
+            new = set((text.as_py() or "").lower().split()) - words
+            words |= new
+            for word in new:
+                found.update(grams(letters(word)))
+        yield pa.RecordBatch.from_arrays([pa.array(found - runs, pa.string())], ["run"])
+        runs |= found
+        if len(words) > _KNOWN_WORDS:
+            words, runs = set(), set()
+
+
+def count_endings(texts: DataFrame, counted: DataFrame) -> DataFrame:
+    """``run, n``: how many different letters come before each shorter letter run in all ``texts``.
+
+    Only runs that the models of ``counted`` (column ``run``) can fall back to are returned, so the result
+    is bounded by the sample behind ``counted``, whatever the size of the corpus.
+    """
+    ends = F.explode(F.array(*(F.struct(F.substring("run", ORDER - n, 1).alias("before"), F.substring("run", ORDER - n + 1, n).alias("run"))
+                               for n in range(1, ORDER)))).alias("end")
+    found = (texts.mapInArrow(_runs_of_texts, "run string").distinct().select(ends).select("end.*").distinct()
+             .groupBy("run").agg(F.count("*").alias("n")))
+    contexts = counted.select(F.explode(F.array(*(F.substring("run", ORDER - n, n) for n in range(ORDER - 1)))).alias("context")).distinct()
+    return found.join(F.broadcast(contexts), F.expr("left(run, char_length(run) - 1)") == F.col("context"), "left_semi")
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, toxic: Column, rows: int = 10_000, text: str = "text") -> ToxicityModel:
     """Fit on at most ``rows`` documents of each class (``toxic`` over ``labels``: 0, 1, or null if unknown).
 
-    Four fifths of them are counted, the rest set the scale at the classes' shares among all labels.
+    Four fifths of them are counted for their class, the rest set the scale at the classes' shares among all
+    labels. The counts that both classes fall back to cover every text of ``docs``.
     Without documents of both classes every text scores one half or what the labels' share says.
     """
     sample = labelled_sample(docs.select("doc_id", F.col(text).alias("text")), labels, toxic, rows)
     part = F.pmod(F.xxhash64("doc_id", F.lit("scale")), F.lit(5))
     words = (sample.where(part > 0).select("label", F.explode(F.split(F.lower("text"), r"[\x09-\x0D\x20]+")).alias("word"))
              .groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")))
-    runs = (words.select(F.explode(F.arrow_udf(_count_runs, "array<string>")("word")).alias("run"), "ordinary", "toxic")
-            .groupBy("run").agg(F.sum("ordinary"), F.sum("toxic")).toArrow())
-    models = LetterModels(zip(*(column.to_pylist() for column in runs.columns)))
+    runs = saved(words.select(F.explode(F.arrow_udf(_count_runs, "array<string>")("word")).alias("run"), "ordinary", "toxic")
+                 .groupBy("run").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "letter-runs")
+    shared = SharedModel(_tuples(count_endings(docs.select(text), runs)))
+    models = LetterModels(_tuples(runs), shared)
     sent = docs.sparkSession.sparkContext.broadcast(_Words(models))
 
     def weigh(texts: pa.Array) -> pa.Array:
