@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +48,25 @@ def stream_stage_entries(spark: SparkSession, data_dir: str, output_dir: str | N
 STAGE_KEY = ["stage_name"]
 
 
+def _pairs_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct (stage name, applicant) pairs of each block of rows, with their smallest stage order."""
+    for batch in batches:
+        pairs = pa.table(batch).group_by(["stage_name", "candidate_id"]).aggregate([("stage_order", "min")])
+        yield from (pairs.select(["stage_name", "candidate_id", "stage_order_min"])
+                    .rename_columns(["stage_name", "candidate_id", "stage_order"]).to_batches())
+
+
 def stage_reach_counts(log_stream: DataFrame) -> DataFrame:
     """Streaming exact distinct applicants per stage name.
 
     State holds each distinct (stage name, applicant) pair once, so a row or
-    applicant arriving twice counts once.
+    applicant arriving twice counts once. Repeats are first dropped where they
+    are read (streaming de-duplication has no such step), so an applicant id
+    that fills much of the log sends few rows to the task that keeps its state.
     """
-    return (log_stream.dropDuplicates(["stage_name", "candidate_id"])
+    pairs = log_stream.select("stage_name", "candidate_id", "stage_order").mapInArrow(
+        _pairs_once, "stage_name string, candidate_id bigint, stage_order int")
+    return (pairs.dropDuplicates(["stage_name", "candidate_id"])
             .groupBy("stage_name")
             .agg(F.count(F.lit(1)).alias("candidates_at_stage"), F.min("stage_order").alias("first_order")))
 
