@@ -109,9 +109,9 @@ def train_grades(docs: DataFrame, labels: DataFrame, grade: Column, n_grades: in
     """
     vector = F.arrow_udf(_vectors, "struct<ids: array<bigint>, weights: array<double>>")
     sample = labelled_sample(docs.select("doc_id", F.col(text).cast("binary").alias("data")), labels, grade, rows)
-    found = sample.select("doc_id", "label", vector("data").alias("v")).toArrow().sort_by("doc_id").to_pylist()
-    return fit_grades(np.array([r["label"] for r in found], np.int64),
-                      [(np.array(r["v"]["ids"], np.int64), np.array(r["v"]["weights"], float)) for r in found], n_grades)
+    found = sample.select("doc_id", "label", vector("data").alias("v")).toArrow().sort_by("doc_id")
+    return fit_grades(found["label"].to_numpy().astype(np.int64),
+                      [(v["ids"].values.to_numpy(), v["weights"].values.to_numpy()) for v in found["v"]], n_grades)
 
 
 def _grader(model) -> Callable[[pa.Array], pa.Array]:
