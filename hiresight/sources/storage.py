@@ -7,6 +7,10 @@ folder holding one sub-folder per version plus a small ``_published`` log:
   that write has fully committed appends the version's name to the log;
 * readers take the greatest name in the log.
 
+A table that takes many small merges is split into hash buckets. A merge then
+writes and logs only the buckets it changes (``<version>/_bucket=<n>``), and
+readers take the latest folder of each bucket.
+
 So a reader sees either the old or the new content, never a mix; a refresh
 that stops half-way leaves an unpublished folder that no reader looks at, and
 rerunning it publishes the same content again. A job never writes into the
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -41,12 +46,25 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[s
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(f"{root}/{version}")
-    spark = df.sparkSession
-    (spark.createDataFrame([(version,)], T.StructType([T.StructField("value", T.StringType())]))
-     .coalesce(1).write.mode("append").text(f"{root}/{_LOG}"))
+    _announce(df.sparkSession, root, [version])
     return version
 
 
+def _announce(spark: SparkSession, root: str, folders: list[str]) -> None:
+    """Make written folders part of the table, all at once."""
+    spark.createDataFrame([(f,) for f in folders], "value string").coalesce(1).write.mode("append").text(f"{root}/{_LOG}")
+
+
+def _current_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The latest folder of each bucket of the table at ``root`` (bucket ``""``: the whole table)."""
+    try:
+        log = spark.read.text(f"{root.rstrip('/')}/{_LOG}")
+    except AnalysisException:
+        return {}
+    bucket = F.regexp_extract("value", "/_bucket=(.*)", 1)
+    return {r[0]: f"{root.rstrip('/')}/{r[1]}" for r in log.groupBy(bucket).agg(F.max("value")).collect()}
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Name of the latest published version at ``root``, or None."""
     try:
@@ -67,11 +85,12 @@ def read_version(spark: SparkSession, root: str, version: str, fmt: str = "parqu
 
 def read_published(spark: SparkSession, root: str, fmt: str = "parquet",
                    schema: T.StructType | None = None) -> DataFrame:
-    """The latest published version of the table at ``root``."""
-    version = current_version(spark, root)
-    if version is None:
+    """The current content of the table at ``root``, in buckets or not."""
+    folders = _current_folders(spark, root)
+    if not folders:
         raise FileNotFoundError(f"no published table at {root}")
-    return read_version(spark, root, version, fmt, schema)
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema is not None else reader).load(list(folders.values()))
 
 
 def publish_and_read(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
@@ -156,3 +175,36 @@ def upsert_published(batch: DataFrame, root: str, key: list[str], newest: str,
         store = spark.createDataFrame([], batch.select(*batch.columns).schema)
     merged = upsert_by_key(store, batch.select(*store.columns), key, newest)
     return publish_and_read(merged, root)
+
+
+def merge_buckets(batch: DataFrame, root: str, by: list[str], merge: Callable[[DataFrame, DataFrame], DataFrame],
+                  initial: DataFrame | None = None, buckets: int = 64) -> DataFrame:
+    """Merge ``batch`` into the bucketed table at ``root``; return the rewritten buckets.
+
+    Rows are placed in ``buckets`` buckets by a hash of the columns ``by``. ``merge(held, batch)`` gets the
+    content of the buckets that the batch touches and returns their new content; other buckets are neither
+    read nor written. When nothing is published yet, ``initial`` (if given) is merged whole. Keep the number
+    of buckets for the life of a table, and choose it so that one task can write a bucket.
+    """
+    spark, root = batch.sparkSession, root.rstrip("/")
+    bucket = F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int")
+    batch = batch.persist()  # read for its buckets, its keys and its rows
+    try:
+        held = _current_folders(spark, root)
+        if held or initial is None:
+            touched = {str(r[0]) for r in batch.select(bucket).distinct().collect()}
+            folders = [folder for b, folder in held.items() if b in touched]
+            store = (spark.read.schema(batch.schema).parquet(*folders) if folders
+                     else spark.createDataFrame([], batch.schema))
+        else:
+            store = initial
+        merged, version = merge(store, batch.select(*store.columns)), _new_version()
+        merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(f"{root}/{version}")
+    finally:
+        batch.unpersist()
+    schema = T.StructType([*merged.schema.fields, T.StructField("_bucket", T.IntegerType())])
+    written = spark.read.schema(schema).parquet(f"{root}/{version}")
+    names = [f"{version}/_bucket={r[0]}" for r in written.select("_bucket").distinct().collect()]
+    if names:
+        _announce(spark, root, names)
+    return written.drop("_bucket")

@@ -132,3 +132,16 @@ def test_seed_funnel_tables(spark, sf_dir):
     assert counts["stage_transitions"] == len(stages)
     again = loading.seed_funnel_tables(spark, sf_dir, out).orderBy("id").collect()
     assert again == stages
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    root = tempfile.mkdtemp(prefix="buckets-") + "/table"
+
+    def newest(held, batch):
+        return storage.upsert_by_key(held, batch, ["k"], "at")
+    storage.merge_buckets(spark.createDataFrame([(i, 1) for i in range(100)], "k int, at int"), root, ["k"], newest, buckets=8)
+    rewritten = storage.merge_buckets(spark.createDataFrame([(3, 2), (4, 0)], "k int, at int"), root, ["k"], newest, buckets=8)
+    assert rewritten.count() < 60  # two of eight buckets
+    assert {tuple(r) for r in storage.read_published(spark, root).collect()} == {(i, 2 if i == 3 else 1) for i in range(100)}
+    assert storage.merge_buckets(spark.createDataFrame([], "k int, at int"), root, ["k"], newest, buckets=8).count() == 0
+    assert storage.read_published(spark, root).count() == 100
