@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from hiresight import schemas
@@ -42,6 +43,15 @@ def _ok(status: str = "status") -> Column:
 # Profiles
 
 
+def parse_profile(body: Column) -> Column:
+    """``p``, the profile in ``body``, and ``whole``, true when the body is one JSON object and nothing else.
+
+    The parser stops at the end of a value, so the body is read as a member that another one must follow.
+    """
+    member = T.StructType([T.StructField("p", schemas.PROFILE_BODY), T.StructField("whole", T.BooleanType())])
+    return F.from_json(F.concat(F.lit('{"p":'), body, F.lit(',"whole":true}')), member)
+
+
 def normalize_profiles(profile_responses: DataFrame) -> DataFrame:
     """One profile row per login from usable profile responses.
 
@@ -49,20 +59,19 @@ def normalize_profiles(profile_responses: DataFrame) -> DataFrame:
     with a non-empty ``login``; per login the latest ``fetched_at`` wins.
     Counters default to 0 when absent or null; text fields are kept verbatim.
     """
-    body = F.from_json(F.col("body"), schemas.PROFILE_BODY)
     parsed = (profile_responses
-              .filter(_ok() & F.rtrim("body").endswith("}"))  # nothing may follow the object
-              .select("run_id", "fetched_at", "requested", body.alias("p")))
-    usable = F.length(F.col("p.login")) > 0
+              .filter(_ok())
+              .select("run_id", "fetched_at", "requested", parse_profile(F.col("body")).alias("b")))
+    usable = F.col("b.whole") & (F.length(F.col("b.p.login")) > 0)
     record = F.struct(
-        *[F.col(f"p.{c}").alias(c) for c in _PROFILE_TEXT],
-        *[F.coalesce(F.col(f"p.{c}"), F.lit(0)).alias(c) for c in _PROFILE_COUNTERS],
+        *[F.col(f"b.p.{c}").alias(c) for c in _PROFILE_TEXT],
+        *[F.coalesce(F.col(f"b.p.{c}"), F.lit(0)).alias(c) for c in _PROFILE_COUNTERS],
         F.col("run_id"), F.col("fetched_at"))
     # Unusable responses get no ordering key, so max_by never picks them and a
     # login with only unusable responses ends with a NULL record. Filtering on
     # that aggregate (not on the parsed login) keeps the body parsed once.
     latest = (parsed
-              .groupBy(F.col("p.login").alias("username"))
+              .groupBy(F.col("b.p.login").alias("username"))
               .agg(F.max_by(record, F.when(usable, F.struct("fetched_at", "run_id", "requested"))).alias("r"))
               .filter(F.col("r").isNotNull()))
     return latest.select(

@@ -124,3 +124,13 @@ def test_profiles_latest_usable_wins(spark):
     got = ingest.normalize_profiles(df).collect()
     assert len(got) == 1
     assert (got[0].username, got[0].run_id, got[0].followers, got[0].company) == ("ann", "r2", 0, "  Acme ")
+
+
+def test_profile_body_is_one_whole_object(spark):
+    # Made-up response bodies: white space may surround the object, nothing else may.
+    when = dt.datetime(2026, 6, 1)
+    bodies = {"lf": '{"login": "lf"}\n', "crlf": '\r\n{"login": "crlf"}\r\n', "tab": '{"login": "tab"}\t ',
+              "two": '{"login": "two"} {"a": 1}', "more": '{"login": "more"}, {}', "cut": '{"login": "cut", "a": {}', "tail": '{"login": "tail"} x'}
+    df = spark.createDataFrame([(k, "run-1", when, 200, b) for k, b in bodies.items()],
+                               "requested string, run_id string, fetched_at timestamp, status int, body string")
+    assert {r.username for r in ingest.normalize_profiles(df).collect()} == {"lf", "crlf", "tab"}

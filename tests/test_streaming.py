@@ -177,3 +177,11 @@ def test_developer_scores_stream_matches_batch(spark):
 
 def glob_files(folder: str, table: str) -> list[str]:
     return [os.path.join(folder, f) for f in os.listdir(folder) if f.startswith(table + "_")]
+
+
+def test_later_run_replaces_earlier_whatever_white_space_ends_its_body(spark):
+    # Made-up response bodies.
+    rows = [("profile", "ann", f"run-{i}", dt.datetime(2026, 6, i), 200, None, None, '{"login": "ann"}\n', "ann") for i in (1, 2)]
+    held = spark.createDataFrame(rows, "kind string, requested string, run_id string, fetched_at timestamp, status int, "
+                                       "page int, repo_name string, body string, requested_key string")
+    assert [r.run_id for r in developers.current_responses(held).collect()] == ["run-2"]
