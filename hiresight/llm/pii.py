@@ -1,10 +1,11 @@
-"""Personal data in texts: known formats, and identifiers learnt from the words before them.
-
-Matches of the known formats are seeds. The word before a seed is a lexical pattern. Patterns and the
-values that follow them form a graph: a pattern is as trusted as the share of its distinct values that
-are believed, and a value is believed as far as its best pattern is trusted. A few rounds of this spread
-belief from the seeds to identifiers of formats that nobody listed. Everything runs as column expressions
-and aggregates; texts are read once and never shuffled for detection.
+"""Personal data in texts: known formats, and identifiers learnt from the words around them.
+
+Matches of the known formats are seeds. The words around a value are its contexts: the word before, the two
+words before, and the words on both sides. A context introduces identifiers if hardly any plain word stands
+in the same place; a word that has a digit and no listed format speaks neither for nor against it. Values are
+believed where such a context also holds several believed ones, or several values of one layout, and carry
+that belief to their other contexts. This reaches identifiers of formats that nobody listed. Everything runs
+as column expressions and aggregates; texts are never shuffled for detection.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from hiresight.llm.scratch import saved
 
 _SPACE = r"\x20\x09-\x0D"
-_SPAN = "struct<start: int, stop: int, value: string, before: string>"
+_SPAN = "struct<start: int, stop: int, value: string, before: string, contexts: array<bigint>>"
 _NONE = f"array<{_SPAN}>"
 CONTEXT_CHARS = 60
 
@@ -33,21 +34,48 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word with a digit in it.
 NUMBERED_WORD = rf"(?<![^{_SPACE}])[^{_SPACE}0-9]*+[0-9][^{_SPACE}]*+"
+#: A whole word in the form of a card number or an IP address.
+LISTED_FORM = r"^[^A-Za-z0-9]*(?:[0-9](?:-?[0-9]){15,18}|[0-9]+(?:\.[0-9]+){3})[^A-Za-z0-9]*$"
+#: Dates, times, decimals and amounts, which many texts list after a label of their own.
+MEASURE = (r"^[^A-Za-z0-9]*(?:[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}(?:T.*)?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}"
+           r"|[0-9]+(?::[0-9]+)+(?:\.[0-9]+)?|[0-9]{1,3}(?:[,.][0-9]{3})+(?:[.,][0-9]+)?|[0-9]+[.,][0-9]+)[^A-Za-z0-9]*$")
 _OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
+def _contexts(last: Column, second: Column, after: Column) -> list[Column]:
+    """Keys of the word before a place, the two words before it, and the words on both sides."""
+    return [F.xxhash64(last), F.xxhash64(second, last), F.xxhash64(last, F.lit(" "), after)]
+
+
+def text_contexts(text: Column) -> Column:
+    """The keys of all contexts in a text, whatever word they hold."""
+    words = F.split(F.lower(text), f"[{_SPACE}]+")
+    later = [F.slice(words, k, F.greatest(F.size(words) - k + 1, F.lit(0))) for k in (2, 3)]
+    return F.concat(F.transform(words, lambda w: _contexts(w, w, w)[0]),
+                    F.zip_with(words, later[0], lambda a, b: _contexts(b, a, b)[1]),
+                    F.zip_with(words, later[1], lambda a, b: _contexts(a, a, b)[2]))
+
+
 def find_spans(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches with their code point offsets and the word before each."""
+    """Leftmost non-overlapping matches with their code point offsets, the word before each, and its contexts."""
     gaps = F.split(text, pattern, -1)
-    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), gaps,
-                       lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+    around = F.zip_with(gaps, F.slice(gaps, 2, F.size(gaps)), lambda gap, then: F.struct(gap.alias("gap"), then.alias("then")))
+    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), around,
+                       lambda value, gap: F.struct(value.alias("value"), gap["gap"].alias("gap"), gap["then"].alias("then")))
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
         stop = start + F.char_length(pair["value"])
-        before = F.regexp_extract(F.right(pair["gap"], F.lit(CONTEXT_CHARS)), rf"([^{_SPACE}]+)[{_SPACE}]*$", 1)
-        span = F.struct(start.alias("start"), stop.alias("stop"), pair["value"].alias("value"), F.lower(before).alias("before"))
+        near = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS)))
+        before = F.regexp_extract(near, rf"([^{_SPACE}]+)[{_SPACE}]*$", 1)
+        second = F.regexp_extract(near, rf"([^{_SPACE}]+)[{_SPACE}]+[^{_SPACE}]+[{_SPACE}]+$", 1)
+        after = F.regexp_extract(F.lower(F.left(pair["then"], F.lit(CONTEXT_CHARS))), rf"^[^{_SPACE}]*[{_SPACE}]+([^{_SPACE}]+)", 1)
+        one, two, both = _contexts(before, second, after)
+        contexts = F.when(near.rlike(rf"[^{_SPACE}][{_SPACE}]+$"), F.array_compact(F.array(
+            one, F.when(second != "", two), F.when(after != "", both)))).otherwise(F.array().cast("array<bigint>"))
+        span = F.struct(start.alias("start"), stop.alias("stop"), pair["value"].alias("value"), before.alias("before"),
+                        contexts.alias("contexts"))
         return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).cast(_NONE).alias("spans"))
 
     first = F.struct(F.lit(0).alias("at"), F.array().cast(_NONE).alias("spans"))
@@ -80,28 +108,45 @@ def known_spans(text: Column) -> Column:
 
 
 def _unlisted(text: Column, known: Column) -> Column:
-    """Words of eight or more characters with a digit that touch no known span."""
+    """Words of eight or more characters with a digit that touch no known span and failed no format's check."""
     taken = F.concat(*(known[kind] for kind, *_ in KINDS))
     words = F.when(text.rlike("[0-9]"), find_spans(text, NUMBERED_WORD)).otherwise(F.array().cast(_NONE))
-    return F.filter(words, lambda w: (w["stop"] - w["start"] >= 8) & ~F.exists(
+    return F.filter(words, lambda w: (w["stop"] - w["start"] >= 8) & ~w["value"].rlike(LISTED_FORM) & ~F.exists(
         taken, lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"])))
 
 
-def trusted_values(links: DataFrame, rounds: int = 3, trust: float = 0.8, support: int = 5) -> DataFrame:
-    """``before, value`` of the unlisted values to believe, from distinct ``before, value, seed`` links.
+def introducing_contexts(links: DataFrame, texts: DataFrame, share: float, support: int) -> DataFrame:
+    """Each ``context`` with ``support`` distinct values that fill at least ``share`` of its places in ``texts``.
+
+    Contexts with that many values are few, so they go to the texts and no word of a text is shuffled.
+    """
+    held = saved(links.groupBy("context").agg(F.count("*").alias("n_values"), F.sum("n").alias("held"))
+                 .where(F.col("n_values") >= support).select("context", "held"), "pii-contexts")
+    places = (texts.select(F.explode(text_contexts(F.col(texts.columns[0]))).alias("context"))
+              .join(F.broadcast(held), "context").groupBy("context", "held").agg(F.count("*").alias("places")))
+    return saved(places.where(F.col("held") >= share * F.col("places")).select("context"), "pii-introducing")
+
+
+def trusted_values(links: DataFrame, texts: DataFrame, rounds: int = 3, share: float = 0.8, support: int = 5) -> DataFrame:
+    """Each unlisted ``value`` to believe, from distinct ``context, value, seed`` links and their number ``n``.
 
-    A pattern needs ``support`` distinct values that are believed, and a value a pattern trusted to at
-    least ``trust``. Patterns are means over their values, so frequent ones are combined before the shuffle.
+    ``texts`` has the texts in its first column. Only contexts that introduce identifiers count. There, a value
+    is believed with ``support`` distinct values of its own layout, dates and amounts aside, or with ``support``
+    distinct values that are already believed.
     """
-    beliefs = links.withColumn("belief", F.col("seed").cast("double"))
+    chosen = F.broadcast(introducing_contexts(links, texts, share, support))
+    links = saved(links.join(chosen, "context").select("context", "value", "seed"), "pii-introduced")
+    layout = F.regexp_replace(F.regexp_replace("value", "^[^A-Za-z0-9]+|[^A-Za-z0-9]+$", ""), "[A-Za-z0-9]+", "x")
+    unlisted = links.where((F.col("seed") == 0) & ~F.col("value").rlike(MEASURE)).withColumn("layout", layout)
+    kinds = unlisted.groupBy("context", "layout").count().where(F.col("count") >= support)
+    believed = saved(unlisted.join(F.broadcast(kinds), ["context", "layout"]).select("value").distinct(), "pii-beliefs")
     for _ in range(rounds):
-        patterns = (beliefs.groupBy("before").agg(F.avg("belief").alias("trusted"), F.count_if(F.col("belief") > 0).alias("n"))
-                    .where((F.col("trusted") >= trust) & (F.col("n") >= support)))
-        values = links.where("seed = 0").join(patterns, "before").groupBy("value").agg(F.max("trusted").alias("best"))
-        beliefs = saved(links.join(values, "value", "left").select(
-            "before", "value", "seed", F.when(F.col("seed") == 1, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("belief")),
-            "pii-beliefs")
-    return beliefs.where((F.col("seed") == 0) & (F.col("belief") >= trust)).select("value").distinct()
+        held = links.join(believed.withColumn("held", F.lit(True)), "value", "left")
+        trusted = (held.groupBy("context").agg(F.count_if((F.col("seed") == 1) | F.col("held")).alias("n"))
+                   .where(F.col("n") >= support))
+        believed = saved(links.where("seed = 0").join(F.broadcast(trusted), "context").select("value")
+                         .unionByName(believed).distinct(), "pii-beliefs")
+    return believed
 
 
 def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
@@ -115,13 +160,15 @@ def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text") ->
     found = saved(found.select(*keep, "_row", "_known.*", _unlisted(F.col("_text"), F.col("_known")).alias("_words")), "pii-spans")
 
     def links(spans: str, seed: int) -> DataFrame:
-        return found.select(F.inline(spans)).select("before", "value", F.lit(seed).alias("seed"))
+        return found.select(F.inline(spans)).select(F.explode("contexts").alias("context"), "value", F.lit(seed).alias("seed"))
     graph = reduce(DataFrame.unionByName, [links(kind, 1) for kind, *_ in KINDS], links("_words", 0))
-    trusted = trusted_values(saved(graph.where("before <> ''").distinct(), "pii-links"))
+    graph = saved(graph.groupBy("context", "value", "seed").agg(F.count("*").alias("n")), "pii-links")
+    trusted = trusted_values(graph, docs.select(text))
     learnt = (found.select("_row", F.inline("_words")).join(trusted, "value")
               .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "value", "before"))).alias("learnt")))
-    return (found.drop("_words").join(learnt, "_row", "left")
-            .withColumn("learnt", F.coalesce("learnt", F.array().cast(_NONE))).drop("_row"))
+    plain = {kind: F.transform(kind, lambda s: s.dropFields("contexts")) for kind, *_ in KINDS}
+    return (found.drop("_words").withColumns(plain).join(learnt, "_row", "left")
+            .withColumn("learnt", F.coalesce("learnt", F.array().cast(learnt.schema["learnt"].dataType))).drop("_row"))
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

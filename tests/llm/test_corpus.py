@@ -173,6 +173,20 @@ def test_personal_data(spark, empty):
     assert pii.mask_personal_data(empty).count() == 0
 
 
+def test_identifiers_that_fill_their_own_context(spark):
+    # Made-up tokens, member numbers and addresses; neither kind of number has a listed format.
+    rows = [f'this is token = "{i:04x}{i * 7919:036x}" here' for i in range(20)]
+    rows += [f"{prose(i, 5)} member number is QX{i:03}-77{i:03} today" for i in range(30)]
+    rows += [f"{prose(i, 5)} member number is user{i}@example.org today" for i in range(6)]
+    rows += [f"it is a part of {prose(i, 9)}" for i in range(60)] + [f"a part of user{i}@example.org" for i in range(9)]
+    rows += ["a part of build-2041", *(f"account 411111111111{i}112" for i in range(1000, 1010)), *(f"dated 2024-01-{i}" for i in range(10, 30))]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    learnt = {r.doc_id: [s.value for s in r.learnt] for r in pii.find_personal_data(docs, ["doc_id"]).collect()}
+    assert all(learnt[i] == [rows[i].split()[4]] for i in range(20))
+    assert all(learnt[i] == [rows[i].split()[-2]] for i in range(20, 50))
+    assert not any(learnt[i] for i in range(50, len(rows)))
+
+
 def test_sketches_recover_differences(spark):
     texts = [("\n".join(map(str, range(n))), "\n".join(map(str, range(k, n + k)))) for n, k in ((1, 0), (5, 2), (60, 3), (300, 300))]
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id bigint, a string, b string")
