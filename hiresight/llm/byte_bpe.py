@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 #: How the rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 100_000
-_SAFE = re.compile(r"(?<=\S) (?=\S)")
+_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # what \\s means in the split pattern
+_SAFE = re.compile(f"[{_SPACES}](?=[^{_SPACES}])")
+#: A run of white space that is one match of the split pattern, but too long for its backtracking.
+_LONG_RUN = re.compile(f"([{_SPACES}]{{10000,}}(?=[{_SPACES}]|\\Z))")
 
 
 def rank_file(name: str = "byte_bpe_50k.tiktoken") -> str:
@@ -37,8 +40,9 @@ def load_encoding(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
 def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     """Cut a long text into pieces of about ``size`` characters that encode as the whole does.
 
-    A cut falls before a single space between two other characters: no match of the split pattern
-    reaches over it, as a match holds such a space only at its start. A text without one stays whole.
+    A cut falls before the last white space ahead of a word. No match of the split pattern reaches over it:
+    white space before it is a match of its own, and it can only start the next one. A text without white
+    space stays whole.
     """
     at = 0
     while len(text) - at > size and (cut := _SAFE.search(text, at + size)):
@@ -49,9 +53,10 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 def encode(text: str, path: str) -> np.ndarray:
     """Token ids of a whole text; strings of special tokens are ordinary text."""
-    encoding, ids = load_encoding(path), array("I")
-    for piece in safe_pieces(text):
-        ids.extend(encoding.encode_ordinary(piece))
+    encoding, whole, ids = load_encoding(path), load_encoding(path, "(?s:.+)"), array("I")
+    for i, part in enumerate(_LONG_RUN.split(text)):  # every second one is a run
+        for piece in [part] if i % 2 else safe_pieces(part):
+            ids.extend((whole if i % 2 else encoding).encode_ordinary(piece))
     return np.array(ids, np.uint32)
 
 

@@ -134,6 +134,17 @@ def test_long_texts_are_cut_safely():
     assert [i for p in pieces for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+def test_long_runs_of_white_space(spark):
+    encoding = byte_bpe.load_encoding(byte_bpe.rank_file())
+    for run in (" " * 20_000, "\n" * 15_000, "\u3000 \n" * 7000):
+        for text in (f"a{run}word", f"a{run}", f"{run}.{run}1"):
+            assert byte_bpe.encode(text, byte_bpe.rank_file()).tolist() == encoding.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, " " * 2_000_000 + "word"), (2, "\n" * 2_000_000 + "word")], "doc_id bigint, text string")
+    for row in docs.select("text", byte_bpe.decoded(byte_bpe.token_ids(docs.text)).alias("bytes")).collect():
+        assert bytes(row["bytes"]).decode() == row["text"]
+    assert packing.pack_documents(docs).agg({"length": "sum"}).first()[0] > 2_000_000
+
+
 def test_packing_gives_every_token_one_place(docs, empty):
     rows = packing.pack_documents(docs.limit(13), capacity=64).toPandas()
     for doc, pieces in rows.sort_values("start").groupby("doc_id"):
