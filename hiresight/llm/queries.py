@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresight.llm import (
+    best_fit,
     byte_bpe,
+    filter_audit,
     fingerprints,
     packing,
     passages,
@@ -133,3 +135,14 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     left = passages.remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of tokenised documents and their slots in as few sequences of 1024 tokens as best fit finds."""
+    return best_fit.pack_documents(_documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, alone and in each of their orders."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return filter_audit.audit_filters(filter_audit.failure_counts(_documents(spark, data_dir), labels))
