@@ -43,15 +43,20 @@ def _ok(status: str = "status") -> Column:
 # Profiles
 
 
-def parse_profile(body: Column) -> Column:
-    """``p``, the profile in ``body``, and ``whole``, true when the body is one JSON object and nothing else.
+def whole_json(body: Column, kind: T.DataType) -> Column:
+    """``p``, the value in ``body``, and ``whole``, true when the body is one JSON value and nothing else.
 
     The parser stops at the end of a value, so the body is read as a member that another one must follow.
     """
-    member = T.StructType([T.StructField("p", schemas.PROFILE_BODY), T.StructField("whole", T.BooleanType())])
+    member = T.StructType([T.StructField("p", kind), T.StructField("whole", T.BooleanType())])
     return F.from_json(F.concat(F.lit('{"p":'), body, F.lit(',"whole":true}')), member)
 
 
+def parse_profile(body: Column) -> Column:
+    """The profile in ``body``, as :func:`whole_json` gives it."""
+    return whole_json(body, schemas.PROFILE_BODY)
+
+
 def normalize_profiles(profile_responses: DataFrame) -> DataFrame:
     """One profile row per login from usable profile responses.
 
@@ -93,15 +98,15 @@ def page_elements(repo_pages: DataFrame, max_pages: int = MAX_PAGES,
     a fetch's list stops at the first missing, failed or empty page and after
     the first short page. Pages past ``max_pages`` are ignored.
     """
-    is_array = F.col("body").rlike(r"^\s*\[")
     # One page per (fetch, page number): repeated deliveries are copies; should
     # two spellings of a login disagree, the greatest requested text wins.
     pages = (repo_pages
              .filter(F.col("page").between(1, max_pages))
              .select(_requested_key().alias("requested_key"), "run_id", "page", "requested",
-                     F.when(_ok() & is_array, F.from_json("body", schemas.REPO_PAGE)).alias("_items"))
+                     F.when(_ok(), whole_json(F.col("body"), schemas.REPO_PAGE)).alias("_page"))
              .groupBy("requested_key", "run_id", "page")
-             .agg(F.max_by(F.struct("_items"), "requested")["_items"].alias("items")))
+             .agg(F.max_by(F.struct("_page"), "requested")["_page"].alias("_page"))
+             .select("requested_key", "run_id", "page", F.when(F.col("_page.whole"), F.col("_page.p")).alias("items")))
     n = F.coalesce(F.size("items"), F.lit(-1))
     before = Window.partitionBy("requested_key", "run_id").orderBy("page").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -153,6 +158,38 @@ def first_repos_per_user(repos: DataFrame, k: int = FIRST_REPOS) -> DataFrame:
                     F.col("repo_rank").cast("int").alias("repo_rank")))
 
 
+# --------------------------------------------------------------------------
+# Requests to send again
+
+
+def refetch_queue(profiles: DataFrame, pages: DataFrame, languages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Requests of each account's latest run that have no final response: ``requested_key, run_id, kind, page, repo_name``.
+
+    A response is final with status 404, or with status 200 and a body that is one whole JSON object (for
+    pages: array). The latest run is that of the account's newest response of any kind. Accounts that do
+    not exist (404 for the profile) have nothing to fetch again.
+    """
+    def requests(responses: DataFrame, kind: str, page: Column, repo_name: Column, body: T.DataType) -> DataFrame:
+        parsed = whole_json(F.col("body"), body)
+        return responses.select(_requested_key().alias("requested_key"), "run_id", "fetched_at", F.lit(kind).alias("kind"),
+                                page.cast("int").alias("page"), repo_name.cast("string").alias("repo_name"), "status",
+                                F.when(_ok(), parsed).alias("_b"))
+    no, parts = F.lit(None), T.MapType(T.StringType(), T.StringType())
+    landed = (requests(profiles, "profile", no, no, parts).unionByName(requests(languages, "languages", no, F.col("repo_name"), parts))
+              .select("*", (F.col("_b.whole") & F.col("_b.p").isNotNull()).alias("_whole")).drop("_b"))
+    listed = requests(pages, "page", F.col("page"), no, T.ArrayType(T.StringType()))
+    landed = landed.unionByName(listed.select("*", (F.col("_b.whole") & F.col("_b.p").isNotNull()).alias("_whole")).drop("_b"))
+    missing = F.col("status") == 404
+    answers = landed.groupBy("requested_key", "run_id", "kind", "page", "repo_name").agg(
+        F.max("fetched_at").alias("_at"), F.max(F.coalesce(missing | F.col("_whole"), F.lit(False))).alias("_final"),
+        F.max((F.col("kind") == "profile") & missing).alias("_gone"))
+    latest = answers.groupBy("requested_key").agg(F.max(F.struct("_at", "run_id"))["run_id"].alias("run_id"))
+    current = answers.join(latest, ["requested_key", "run_id"])
+    gone = current.where("_gone").select("requested_key")
+    return (current.where(~F.col("_final") & (F.col("page").isNull() | F.col("page").between(1, max_pages)))
+            .join(gone, "requested_key", "left_anti").select("requested_key", "run_id", "kind", "page", "repo_name"))
+
+
 # --------------------------------------------------------------------------
 # Languages
 
@@ -164,15 +201,15 @@ def language_shares(language_responses: DataFrame) -> DataFrame:
     percentage is 100 x bytes / total rounded half to even to one decimal, the
     total counting as 1 when it is 0.
     """
-    langs = F.col("_m")
-    usable = langs.isNotNull() & ~F.exists(F.map_values(langs), lambda v: v.isNull())
+    langs = F.col("_b.p")
+    usable = F.col("_b.whole") & langs.isNotNull() & ~F.exists(F.map_values(langs), lambda v: v.isNull())
     # One usable map per (fetch, repository): repeated deliveries collapse in
     # the aggregate, and the body is parsed once in the projection below it
     # (no filter on the parsed map is pushed under the parse).
     parsed = (language_responses
               .filter(_ok())
               .select(_requested_key().alias("requested_key"), "run_id", "repo_name", "requested",
-                      F.from_json("body", schemas.LANGUAGE_BYTES).alias("_m"))
+                      whole_json(F.col("body"), schemas.LANGUAGE_BYTES).alias("_b"))
               .groupBy("requested_key", "run_id", "repo_name")
               .agg(F.max_by(langs, F.when(usable, F.col("requested"))).alias("m")))
     total = F.aggregate(F.map_values("m"), F.lit(0).cast("long"), lambda acc, v: acc + v)
@@ -353,3 +390,20 @@ UNION ALL SELECT 'languages', 'primary_key', 'username,repo_name,language', coal
    GROUP BY username, repo_name, language HAVING count(*) > 1)
 UNION ALL SELECT 'languages', 'foreign_key', 'username', count(*) FROM languages l
   WHERE l.username IS NOT NULL AND NOT EXISTS (SELECT 1 FROM profiles p WHERE p.username = l.username)"""
+
+REFETCH_QUEUE_SQL = """
+WITH landed AS (
+  SELECT lower(requested) AS requested_key, run_id, fetched_at, status, body, 'profile' AS kind,
+    CAST(NULL AS INT) AS page, CAST(NULL AS VARCHAR) AS repo_name, 'OBJECT' AS shape FROM profile_responses
+  UNION ALL SELECT lower(requested), run_id, fetched_at, status, body, 'page', page, NULL, 'ARRAY' FROM repo_pages
+  UNION ALL SELECT lower(requested), run_id, fetched_at, status, body, 'languages', NULL, repo_name, 'OBJECT' FROM language_responses
+), latest AS (
+  SELECT requested_key, arg_max(run_id, (fetched_at, run_id)) AS run_id FROM landed GROUP BY requested_key
+), answers AS (
+  SELECT requested_key, run_id, kind, page, repo_name, bool_or(kind = 'profile' AND status = 404) AS gone,
+    bool_or(status = 404 OR (status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = shape, false))) AS final
+  FROM landed SEMI JOIN latest USING (requested_key, run_id) GROUP BY ALL
+)
+SELECT requested_key, run_id, kind, page, repo_name FROM answers
+WHERE NOT final AND (page IS NULL OR page BETWEEN 1 AND 3) AND requested_key NOT IN (SELECT requested_key FROM answers WHERE gone)
+"""

@@ -159,3 +159,8 @@ def upsert_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = N
     store = read_table(spark, data_dir, "dev_profiles")
     batch = ingest.profile_store_rows(normalize_profiles(spark, data_dir))
     return storage.publish_and_read(storage.upsert_by_key(store, batch, ["username"], "loaded_at"), out)
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API requests of each account's latest run that failed and must be sent again."""
+    return ingest.refetch_queue(*_responses(spark, data_dir))

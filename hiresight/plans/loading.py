@@ -6,9 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresight.operators import funnel, history
+from hiresight.operators import cleaning, funnel, history
 from hiresight.operators.ordering import assign_dense_ids
-from hiresight.session import job_dir
+from hiresight.session import job_dir, run_dir
 from hiresight.sources import storage
 from hiresight.sources.tables import read_table, scan_table, table_path
 
@@ -61,3 +61,18 @@ def seed_funnel_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     storage.publish_all([(funnel.table_counts(written_applicants, written_stages), f"{out}/table_counts"),
                          (funnel.stage_distribution(written_applicants), f"{out}/stage_distribution")])
     return written_stages
+
+
+def clean_funnel_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole cleaning job: publish clean applicant and stage tables, and the faulty log rows with their issue.
+
+    Publishes ``candidates``, ``stage_transitions`` and ``quarantined_transitions`` under ``output_dir``; a rerun
+    replaces all three. Returns every log row with its issue (NULL: clean).
+    """
+    out = output_dir or job_dir(spark, "clean_tables")
+    applicants = storage.publish_and_read(cleaning.clean_applicants(read_table(spark, data_dir, "candidates")), f"{out}/candidates")
+    judged = storage.publish_and_read(cleaning.judge_log(read_table(spark, data_dir, "stage_transitions"), applicants),
+                                      run_dir(spark, "judged_log"))
+    clean, faulty = storage.publish_all([(judged.where("issue IS NULL").drop("issue"), f"{out}/stage_transitions"),
+                                         (judged.where("issue IS NOT NULL"), f"{out}/quarantined_transitions")])
+    return clean.withColumn("issue", F.lit(None).cast("string")).unionByName(faulty)

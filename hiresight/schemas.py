@@ -82,6 +82,20 @@ DEV_PROFILES = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+OFFER_DECLINES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("candidate_id", T.LongType()),
+    T.StructField("declined_on", T.DateType()),
+    T.StructField("reason", T.StringType()),
+])
+
+CHANNEL_COSTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("spent_on", T.DateType()),
+    T.StructField("amount_cents", T.LongType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "candidates": CANDIDATES,
     "stage_transitions": STAGE_TRANSITIONS,
@@ -90,6 +104,8 @@ TABLES: dict[str, T.StructType] = {
     "repo_pages": REPO_PAGES,
     "language_responses": LANGUAGE_RESPONSES,
     "dev_profiles": DEV_PROFILES,
+    "offer_declines": OFFER_DECLINES,
+    "channel_costs": CHANNEL_COSTS,
 }
 
 # The fields of a user-profile payload that the profile table keeps.

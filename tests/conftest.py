@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["candidates", "stage_transitions", "resume_files", "profile_responses",
-          "repo_pages", "language_responses", "dev_profiles"]
+          "repo_pages", "language_responses", "dev_profiles", "offer_declines", "channel_costs"]
 
 
 def data_root() -> str:
