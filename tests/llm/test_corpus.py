@@ -5,11 +5,13 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hiresight.llm import (
@@ -184,6 +186,45 @@ def test_personal_data(spark, empty):
     assert pii.mask_personal_data(empty).count() == 0
 
 
+def plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
+    """Personal data by the plain form of each pattern."""
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(x) < 256 for x in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v, d: 16 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 8 <= len(d) <= 15),
+    }
+    return {kind: [m.span() for m in re.finditer(pattern, text) if passes(m[0], re.sub("[^0-9]", "", m[0]))]
+            for kind, (pattern, passes) in kinds.items()}
+
+
+def test_known_formats_equal_their_plain_patterns(spark):
+    # Made-up strings that look like addresses and numbers.
+    rng = random.Random(8)
+    parts = ["a@b.co", "@", "x.y@z", ".org", "-", " ", "\n", "é🎉", "10.2.3.4", ".5", "999", "4111 1111 1111 1111", "411", "+1 (555) 010-99", "+", "word", "<", "("]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)] + [f"{i} +49 30 {i * 7}" * 90 for i in range(5000, 5004)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in pii.find_personal_data(docs, ["doc_id"]).collect():
+        assert {kind: [(s.start, s.stop) for s in row[kind]] for kind, *_ in pii.KINDS} == plain_spans(texts[row.doc_id])
+
+
+def test_time_grows_with_the_number_of_matches(spark):
+    # Made-up member numbers and addresses in one text; the last ones stand in quotes and after very long words.
+    label = "member" * 30
+    text = " ".join(f'{label} ("QX-{i:07}") x{i}@example.org' for i in range(12_000)) + f' {label} "seed@example.org"'
+    seeds = [(i, f"the {label} (u{i}@example.org) left") for i in range(1, 9)]
+    docs = spark.createDataFrame([(0, text), *seeds], "doc_id bigint, text string")
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()}
+    assert masked[0] == " ".join([f"{label} <learnt> <email>"] * 12_000) + f' {label} "<email>"' and masked[3] == f"the {label} (<email>) left"
+    found = {r.doc_id: r for r in pii.find_personal_data(docs, ["doc_id"]).collect()}
+    assert len(found[0].learnt) == 12_000 and all(text[s.start:s.stop] == s.value for s in found[0].learnt[::997])
+    # Nothing is believed without seeds.
+    alone = docs.where("doc_id = 0").select("doc_id", F.regexp_replace("text", "@", " at ").alias("text"))
+    assert not pii.find_personal_data(alone, ["doc_id"]).first().learnt
+
+
 def test_identifiers_that_fill_their_own_context(spark):
     # Made-up tokens, member numbers and addresses; neither kind of number has a listed format.
     rows = [f'this is token = "{i:04x}{i * 7919:036x}" here' for i in range(20)]
