@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiresight.llm.components import connected_components
 from hiresight.llm.scratch import saved
+from hiresight.operators.graph import connected_components
+from hiresight.operators.skew import join_facts
 
 BITS = 64
 _OFFSETS = (np.arange(8) * 256).astype(np.uint16)
@@ -113,7 +114,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
              .select("fp", "first", F.coalesce("component", "fp").alias("component")))
     smallest = first.groupBy("component").agg(F.min("first").alias("component_id"))
     named = first.join(smallest, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select(
+    return join_facts(prints, named, "fp").select(
         key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -125,4 +126,7 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     found = near_duplicates(docs, key, text)
     stay = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_stay")).distinct()
-    return docs.join(stay, F.col(key).eqNullSafe(F.col("_stay")), "left_semi").dropDuplicates([key, text])
+    nameless = docs.where(F.col(key).isNull()).join(stay, F.col(key).eqNullSafe(F.col("_stay")), "left_semi")
+    # The join leaves equal keys together, so dropping repeats moves no text a second time.
+    named = docs.join(stay.withColumnRenamed("_stay", key), key, "left_semi")
+    return named.dropDuplicates([key, text]).unionByName(nameless.dropDuplicates([text])).select(*docs.columns)

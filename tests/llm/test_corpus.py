@@ -16,7 +16,6 @@ from tokenizers import Tokenizer
 
 from hiresight.llm import (
     byte_bpe,
-    components,
     fingerprints,
     packing,
     passages,
@@ -27,6 +26,7 @@ from hiresight.llm import (
     simhash,
     toxicity,
 )
+from hiresight.operators.graph import connected_components
 
 SCHEMA = "doc_id bigint, text string, kept string, quality string"  # the last two clash with added columns
 
@@ -95,7 +95,7 @@ def test_crowded_drawers_lose_no_link(spark):
     centre = rng.getrandbits(62)
     values = list({centre ^ (1 << rng.randrange(60)) ^ (1 << rng.randrange(60)) for _ in range(150)})
     links = simhash.close_fingerprints(spark.createDataFrame([(v,) for v in values], "fp bigint"), compare=8)
-    found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     group = {v: v for v in values}
     for _ in range(12):
         for a, b in itertools.combinations(values, 2):
