@@ -53,10 +53,13 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 def encode(text: str, path: str) -> np.ndarray:
     """Token ids of a whole text; strings of special tokens are ordinary text."""
-    encoding, whole, ids = load_encoding(path), load_encoding(path, "(?s:.+)"), array("I")
-    for i, part in enumerate(_LONG_RUN.split(text)):  # every second one is a run
-        for piece in [part] if i % 2 else safe_pieces(part):
-            ids.extend((whole if i % 2 else encoding).encode_ordinary(piece))
+    encoding, ids = load_encoding(path), array("I")
+    for i, part in enumerate(_LONG_RUN.split(text)):
+        if i % 2:  # every second one is a run
+            ids.extend(load_encoding(path, "(?s:.+)").encode_ordinary(part))
+        else:
+            for piece in safe_pieces(part):
+                ids.extend(encoding.encode_ordinary(piece))
     return np.array(ids, np.uint32)
 
 

@@ -152,7 +152,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, path:
     """
     cut = docs.select(key, token_pieces(F.col(text), capacity, end_id, path).alias("pieces"))
     last = F.element_at("pieces", -1)
-    pieces = (cut.select(key, (last["start"] + F.octet_length(last["ids"]) / 4).cast("long").alias("doc_tokens"), F.inline("pieces"))
+    # Every text has a piece. The outer form adds no filter for that, which would encode each text twice.
+    pieces = (cut.select(key, (last["start"] + F.octet_length(last["ids"]) / 4).cast("long").alias("doc_tokens"), F.inline_outer("pieces"))
               .select(key, "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                       F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
     return pack_pieces(pieces, [key, "start"], capacity)

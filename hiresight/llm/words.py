@@ -16,7 +16,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _WINDOW_BASE = 0xD6E8FEB86659FD93
-_CHUNK = 1 << 20  # bytes hashed at once; a longer text is hashed piece by piece
+_CHUNK = 1 << 17  # bytes hashed at once; a longer text is hashed piece by piece
 
 
 def _powers(base: int, n: int) -> np.ndarray:
