@@ -144,7 +144,8 @@ def pdf_layer(content: Column, extract_pages: PageExtractor = pdf_page_texts) ->
 
     def layers(contents: pa.Array) -> pa.Array:
         return pa.array((layer(x.as_py()) for x in contents), _PDF_TEXT)
-    return F.arrow_udf(layers, "readable boolean, text string, error string")(content)
+    # Marked as non-deterministic, or a filter on the result would be pushed down and read every file twice.
+    return F.arrow_udf(layers, "readable boolean, text string, error string").asNondeterministic()(content)
 
 
 def _pdf_bytes() -> Column:
@@ -177,9 +178,10 @@ def screened_texts(listed: DataFrame, extract_pages: PageExtractor = pdf_page_te
     """Screened text of every listed file: ``file, text, error``.
 
     Text files always have text; a PDF has its text layer, or NULL text and an
-    error message when it cannot be read.
+    error message when it cannot be read. Files are read where they are scanned;
+    pass ``spread_files(listed)`` for a listing stored in too few splits.
     """
-    read = spread_files(listed).select("file", "ext", "content", pdf_layer(_pdf_bytes(), extract_pages).alias("pdf"))
+    read = listed.select("file", "ext", "content", pdf_layer(_pdf_bytes(), extract_pages).alias("pdf"))
     is_pdf = F.col("ext") == PDF_EXTENSION
     return read.select("file", F.when(is_pdf, F.col("pdf.text")).otherwise(decode_utf8(F.col("content"))).alias("text"),
                        F.col("pdf.error").alias("error"))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from hiresight.functions.text import first_email
 from hiresight.operators import screening
 from hiresight.plans import resumes as jobs
 from hiresight.sources import resumes as files
@@ -128,3 +132,40 @@ def test_stored_folder_keeps_empty_and_hidden_looking_files(spark, tmp_path):
     assert got == {"_a.txt": ("Ada Field", ["SQL"]), ".b.md": ("Bo Lind", ["Excel"]), "empty.txt": ("Unknown Candidate", []),
                    "empty.pdf": ("ERROR", []), "c d%20.pdf": ("Cy Moor", ["Power BI"])}
     assert '"name":"Ada Field"' in jobs.screen_single_file(spark, str(folder / "_a.txt")).first()[-1]
+
+
+def test_rows_of_skills_rates_and_coverage(spark, odd_dir):
+    texts = {r.file: r.text.lower() for r in jobs.readable_texts(spark, odd_dir).collect()}
+
+    def occurs(keyword: str, text: str) -> bool:
+        return re.search(rf"(?<![\w]){re.escape(keyword)}(?![\w])", text) is not None
+    expected = {(f, s.skill): any(occurs(k, t) for k in s.keywords) for f, t in texts.items() for s in screening.DEFAULT_TAXONOMY}
+    assert {(r.file, r.skill): r.matched for r in jobs.match_skills(spark, odd_dir).collect()} == expected
+
+    rates = jobs.skill_match_rates(spark, odd_dir).collect()
+    assert [r.ordinal for r in sorted(rates)] == list(range(1, 13))
+    for row in rates:
+        n = sum(hit for (_, skill), hit in expected.items() if skill == row.skill)
+        assert row.matched_files == n and row.match_share == pytest.approx(100 * n / len(texts))
+
+    summary = jobs.coverage_summary(spark, odd_dir).collect()
+    assert sorted(r["rank"] for r in summary) == list(range(1, len(summary) + 1)) and {r.file for r in summary} >= set(texts)
+    for row in summary:
+        for category in ("must_have", "good_to_have"):
+            hits = [expected[row.file, s.skill] for s in screening.DEFAULT_TAXONOMY if s.category == category] if row.file in texts else []
+            assert row[category] == f"{sum(hits)}/{len(hits)}"
+
+
+def test_each_pdf_is_read_once(spark, odd_dir):
+    for job in (jobs.match_score, jobs.skill_gaps, jobs.match_skills, jobs.extract_email, jobs.screen_resumes):
+        assert job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1, job.__name__
+
+
+def test_long_runs_without_an_address(spark):
+    plain = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("ab1.-@ %é", k=rng.randrange(40))) for _ in range(500)] + ["QUJD" * 100_000 + " a@b.co", "x@" + "a." * 50_000]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", first_email(F.col("text"))).collect()
+    for text, email in found[:-1]:
+        match = re.search(plain, text if len(text) < 1000 else text[-10:])
+        assert email == (match and match[0])
