@@ -177,20 +177,34 @@ def upsert_published(batch: DataFrame, root: str, key: list[str], newest: str,
     return publish_and_read(merged, root)
 
 
+def publish_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Add the rows of one micro-batch to the table at ``root``, unless that batch was added before."""
+    spark, root = batch.sparkSession, root.rstrip("/")
+    if str(batch_id) in _current_folders(spark, root):
+        return
+    folder = f"{_new_version()}/_bucket={batch_id}"
+    batch.write.parquet(f"{root}/{folder}")
+    if not spark.read.schema(batch.schema).parquet(f"{root}/{folder}").isEmpty():
+        _announce(spark, root, [folder])
+
+
 def merge_buckets(batch: DataFrame, root: str, by: list[str], merge: Callable[[DataFrame, DataFrame], DataFrame],
-                  initial: DataFrame | None = None, buckets: int = 64) -> DataFrame:
+                  initial: DataFrame | None = None, buckets: int = 64,
+                  before_publishing: Callable[[DataFrame, DataFrame, DataFrame], None] | None = None) -> DataFrame:
     """Merge ``batch`` into the bucketed table at ``root``; return the rewritten buckets.
 
     Rows are placed in ``buckets`` buckets by a hash of the columns ``by``. ``merge(held, batch)`` gets the
     content of the buckets that the batch touches and returns their new content; other buckets are neither
     read nor written. When nothing is published yet, ``initial`` (if given) is merged whole. Keep the number
     of buckets for the life of a table, and choose it so that one task can write a bucket.
+    ``before_publishing`` may compare the old content of the touched buckets, their new content and the other
+    buckets, before readers see the merge.
     """
     spark, root = batch.sparkSession, root.rstrip("/")
     bucket = F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int")
     batch = batch.persist()  # read for its buckets, its keys and its rows
     try:
-        held = _current_folders(spark, root)
+        held, touched = _current_folders(spark, root), set()
         if held or initial is None:
             touched = {str(r[0]) for r in batch.select(bucket).distinct().collect()}
             folders = [folder for b, folder in held.items() if b in touched]
@@ -205,6 +219,10 @@ def merge_buckets(batch: DataFrame, root: str, by: list[str], merge: Callable[[D
     schema = T.StructType([*merged.schema.fields, T.StructField("_bucket", T.IntegerType())])
     written = spark.read.schema(schema).parquet(f"{root}/{version}")
     names = [f"{version}/_bucket={r[0]}" for r in written.select("_bucket").distinct().collect()]
+    if before_publishing:
+        others = [folder for b, folder in held.items() if b not in touched]
+        before_publishing(store, written.drop("_bucket"), spark.read.schema(merged.schema).parquet(*others) if others
+                          else spark.createDataFrame([], merged.schema))
     if names:
         _announce(spark, root, names)
     return written.drop("_bucket")

@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 
 from hiresight import schemas
 from hiresight.sources import storage
-from hiresight.streaming import developers, funnel
+from hiresight.streaming import developers, funnel, stalled
 from hiresight.streaming.common import stream_table
+from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
 UTC = dt.timezone.utc
 
@@ -185,3 +186,31 @@ def test_later_run_replaces_earlier_whatever_white_space_ends_its_body(spark):
     held = spark.createDataFrame(rows, "kind string, requested string, run_id string, fetched_at timestamp, status int, "
                                        "page int, repo_name string, body string, requested_key string")
     assert [r.run_id for r in developers.current_responses(held).collect()] == ["run-2"]
+
+
+def test_stalled_applicants_equal_the_reference_sql(spark, odd_dir):
+    assert_same_rows(spark_rows(stalled.stream_stalled_applicants(spark, odd_dir)),
+                     duck_rows(duck_for(odd_dir), stalled.STALLED_APPLICANTS_SQL))
+
+
+def test_each_stall_is_notified_once_and_withdrawn_when_disproved(spark):
+    def at(day: int) -> dt.datetime:
+        return dt.datetime(2026, 1, 1, tzinfo=UTC) + dt.timedelta(days=day)
+
+    # Made-up log rows: (id, applicant, stage name, order, date, recorded), one file for each micro-batch.
+    files = [
+        [(1, 10, "Applied", 0, D1, at(0)), (2, 11, "Applied", 0, D1, at(0)), (3, 12, "Hired", 6, D1, at(0))],
+        [(4, 0, "Applied", 0, D1, at(30))],                                     # 10 and 11 fall due
+        [(5, 10, "Screened", 1, D1, at(30)), (1, 10, "Applied", 0, D1, at(0))],  # disproves the alert of 10
+        [(6, 11, "Screened", 1, D1, at(-5))],                                   # 11 had come further
+        [(7, 13, "Applied", None, D1, at(61))],                                 # 10 stalls again
+    ]
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    for i, rows in enumerate(files):  # the query is started anew for each file
+        _log_file(landing, f"{i}", rows)
+        stalled.keep_stalled_alerts(stream_table(spark, landing, "stage_transitions", 1), work, f"{work}/checkpoint")
+    notices = [(r.candidate_id, (r.waiting_since - at(0).replace(tzinfo=None)).days, r.stage_order, r.raised)
+               for r in storage.read_published(spark, f"{work}/notices").collect()]
+    assert sorted(notices) == [(10, 0, 0, False), (10, 0, 0, True), (10, 30, 1, True),
+                               (11, 0, 0, False), (11, 0, 0, True), (11, 0, 1, True)]
+    assert {(r.candidate_id, r.stage_order) for r in stalled.standing_alerts(spark, work).collect()} == {(10, 1), (11, 1)}
