@@ -9,6 +9,8 @@ are known. If that fails, the keys are split over several sketches and tried aga
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def subtract(a: Column, b: Column) -> Column:
 
 
 def peel(cells: Column) -> Column:
-    """How many keys a sketch holds, or null if they can't all be recovered."""
+    """The keys that a sketch holds, or null if they can't all be recovered."""
     def single(key: Column, i: Column) -> Column:
         here = (_cell(key, 0) == i) | (_cell(key, 1) == i) | (_cell(key, 2) == i)
         return F.when((key != 0) & here & (_with_check(F.shiftrightunsigned(key, 16)) == key), key)
@@ -65,40 +67,60 @@ def peel(cells: Column) -> Column:
         found = F.array_distinct(F.filter(F.transform(state["cells"], single), lambda k: k.isNotNull()))
         # A one-element array binds the keys found, which are then looked up for each cell.
         after = F.transform(F.array(found), lambda keys: F.struct(
-            _add(state["cells"], keys).alias("cells"), (state["n"] + F.size(keys)).alias("n")))[0]
+            _add(state["cells"], keys).alias("cells"), F.concat(state["found"], keys).alias("found")))[0]
         return F.when(F.exists(state["cells"], lambda c: c != 0), after).otherwise(state)
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("n"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, step,
-                       lambda s: F.when(~F.exists(s["cells"], lambda c: c != 0), s["n"]))
+                       lambda s: F.when(~F.exists(s["cells"], lambda c: c != 0), s["found"]))
+
+
+def _peel_renewed(salt: Column) -> Column:
+    """The keys that only one of ``old`` and ``new`` holds, from a sketch whose cells depend on ``salt``.
+
+    With the same cells every time, two keys that share all of them would never be told apart.
+    """
+    def renewed(key: Column) -> Column:
+        return _with_check(F.shiftrightunsigned(F.xxhash64(key, salt), 16))
+    found = peel(sketch(F.transform(F.concat("old", "new"), renewed)))
+    # A one-element array binds the renewed keys found, which are then looked up for each key.
+    return F.transform(F.array(found), lambda some: F.when(some.isNotNull(), F.filter(
+        F.array_union("old", "new"), lambda key: F.array_contains(some, renewed(key)))))[0]
 
 
-def count_differences(pairs: DataFrame, key: list[str]) -> DataFrame:
-    """``key, differing``: in how many paragraphs two versions differ.
+def find_differences(pairs: DataFrame, key: list[str]) -> DataFrame:
+    """``key, paragraph, added``: one row for each paragraph that only one of two versions has.
 
-    ``pairs`` has ``key``, the ``cells`` of the subtracted sketches and ``keys``, both versions' keys (a key
-    of both twice). What does not peel is dealt to more sketches of a few keys each, by other bits every
-    time, until everything does.
+    ``pairs`` has ``key``, the ``cells`` of the subtracted sketches, and ``old`` and ``new``, the paragraph keys
+    of both versions. ``paragraph`` is such a key; ``added`` is true if the new version has it. Pairs without
+    a difference give no row; repeated pairs repeat their rows. What does not peel is dealt to more sketches
+    of a few keys each, by other bits every time, until everything does.
     """
-    tried = saved(pairs.select(*key, "keys", peel(F.col("cells")).alias("n")), "differences")
-    done, attempt = tried.where("n is not null").select(*key, "n"), 0
-    while not (left := tried.where("n is null")).isEmpty():
+    tried = saved(pairs.select(*key, "old", "new", peel(F.col("cells")).alias("found")), "differences")
+    peeled, attempt = [tried], 0
+    while not (left := tried.where("found is null")).isEmpty():
         attempt += 1
-        parts = F.greatest(F.lit(2), F.ceil(F.size("keys") / 6))
-        numbered = left.select(*key, "keys", F.monotonically_increasing_id().alias("_from"), parts.alias("_parts"))
-        spread, salt = numbered.select(*key, "_from", "_parts", F.explode("keys").alias("k")), F.lit(attempt)
-        dealt = spread.groupBy(*key, "_from", F.pmod(F.xxhash64("k", salt), F.col("_parts")).alias("_part")).agg(F.collect_list("k").alias("keys"))
-        # The sketch of a few keys needs cells that depend on the attempt, or two keys that share all cells would stay.
-        renewed = F.transform(F.col("keys"), lambda k: _with_check(F.shiftrightunsigned(F.xxhash64(k, salt), 16)))
-        tried = saved(dealt.select(*key, "keys", peel(sketch(renewed)).alias("n")), "differences")
-        done = done.unionByName(tried.where("n is not null").select(*key, "n"))
-    return done.groupBy(*key).agg(F.sum("n").alias("differing"))
+        salt = F.lit(attempt)
+        parts = F.greatest(F.lit(2), F.ceil((F.size("old") + F.size("new")) / 6))
+        both = F.concat(F.transform("old", lambda k: F.struct(k.alias("k"), F.lit(False).alias("added"))),
+                        F.transform("new", lambda k: F.struct(k.alias("k"), F.lit(True).alias("added"))))
+        # Each pair is numbered before its keys become rows.
+        numbered = left.select(*key, F.monotonically_increasing_id().alias("_from"), parts.alias("_parts"), both.alias("_keys"))
+        spread = numbered.select(*key, "_from", "_parts", F.inline("_keys"))
+        dealt = spread.groupBy(*key, "_from", F.pmod(F.xxhash64("k", salt), F.col("_parts")).alias("_part")).agg(
+            F.collect_list(F.when(~F.col("added"), F.col("k"))).alias("old"), F.collect_list(F.when(F.col("added"), F.col("k"))).alias("new"))
+
+        tried = saved(dealt.select(*key, "old", "new", _peel_renewed(salt).alias("found")), "differences")
+        peeled.append(tried)
+    rows = reduce(DataFrame.unionByName, peeled).select(*key, "new", F.explode("found").alias("paragraph"))
+    return rows.select(*key, "paragraph", F.array_contains("new", F.col("paragraph")).alias("added"))
 
 
 def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``text`` and ``next_text``, the text of the row with the next smaller key.
 
-    After the last row comes the first; null keys come last. Rows are exchanged once, by ranges of keys;
+    After the last row comes the first; null keys come last, and null texts stay null. Repeated rows follow
+    each other; an empty table stays empty. Rows are exchanged once, by ranges of keys;
     the first row of each range is also sent to the range before it.
     """
     spark, rows = docs.sparkSession, docs.select(key, text)

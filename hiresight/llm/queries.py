@@ -116,16 +116,16 @@ def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = saved(keys.select("*", *(fingerprints.sketch(F.col(k)).alias(f"{k}_cells") for k in versions)), "sketches")
     pairs = sketches.select("row", F.explode(F.array(*(
         F.struct(F.lit(other).alias("other"), fingerprints.subtract(F.col("own_cells"), F.col(f"{other}_cells")).alias("cells"),
-                 F.concat("own", other).alias("keys")) for other in ("edited", "next")))).alias("pair")).select("row", "pair.*")
-    differing = (fingerprints.count_differences(pairs, ["row", "other"]).groupBy("row")
-                 .pivot("other", ["edited", "next"]).agg(F.first("differing")).withColumnsRenamed({"edited": "d_edited", "next": "d_next"}))
+                 F.col("own").alias("old"), F.col(other).alias("new")) for other in ("edited", "next")))).alias("pair")).select("row", "pair.*")
+    differing = fingerprints.find_differences(pairs, ["row", "other"]).groupBy("row").agg(
+        *(F.count_if(F.col("other") == other).alias(f"d_{other}") for other in ("edited", "next")))
 
     def alike(other: str) -> Column:
-        return (1 - F.col(f"d_{other}") / (F.size("own") + F.size(other))).alias(f"near_{other}")
+        return (1 - F.coalesce(f"d_{other}", F.lit(0)) / (F.size("own") + F.size(other))).alias(f"near_{other}")
 
     def spelled(cells: str) -> Column:
         return F.array_join(F.transform(cells, lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))), "")
-    return sketches.join(differing, "row").select(
+    return sketches.join(differing, "row", "left").select(
         "doc_id", "n_chars", "edited_sha256", spelled("own_cells").alias("fingerprint"),
         spelled("edited_cells").alias("edited_fingerprint"), alike("edited"), alike("next"))
 

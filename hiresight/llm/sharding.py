@@ -10,14 +10,12 @@ then are rows exchanged.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiresight.llm.numbering import number_rows
 from hiresight.llm.scratch import saved
 
 ID_BITS = 24
@@ -94,20 +92,24 @@ def _range_of(splitters: list[int]) -> Callable[[pa.Array], pa.Array]:
     return of
 
 
-def shard_by_bytes(rows: DataFrame, key: str, size: str, shards: int = 8, tolerance: float = 0.001,
-                   range_bytes: int = 128 << 20) -> DataFrame:
+def shard_by_bytes(rows: DataFrame, key: str, size: str, shards: int = 8, tolerance: float = 0.001) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards - 1``, nearly equal sums of ``size``) and ``slot``.
 
-    ``slot`` numbers the rows of a shard from 0 without gaps, in the order of the long column ``key``.
-    Shards are cut into ranges of about ``range_bytes``, which is what one task sorts. All rows stay,
-    repeated ones too; ``shard`` and ``slot`` replace columns of those names; an empty table stays empty.
+    ``slot`` numbers the rows of a shard from 0 without gaps, in the order of the long column ``key``. Only
+    the boundaries between shards are searched for exactly. Inside a shard, Spark's range partitioning gives
+    each task its part, and the parts' row counts give the slots. All rows stay, repeated ones too; ``shard``
+    and ``slot`` replace columns of those names, other columns may have any name; an empty table stays empty.
     """
     keys = saved(rows.select(F.col(key).alias("key"), F.col(size).cast("long").alias("size")), "shard-keys")
-    total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    cuts = ceil(total / shards / range_bytes) or 1
-    splitters = find_splitters(keys, shards * cuts, tolerance / cuts)
-    part = F.arrow_udf(_range_of(splitters), "int")(F.col(key))
-    placed = rows.drop("shard", "slot").withColumn("_range", part)
-    placed = placed.withColumn("shard", F.floor(F.col("_range") / cuts).cast("int"))
-    others = [c for c, kind in placed.dtypes if c not in ("_range", "shard", key) and "<" not in kind]
-    return number_rows(placed, "shard", "_range", [key, *others], "slot").drop("_range")
+    shard = F.arrow_udf(_range_of(find_splitters(keys, shards, tolerance)), "int")(F.col(key))
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    ties = [F.col("row")[c] for c, kind in rows.select(*kept).dtypes if "<" not in kind]
+    order = [F.col("row")[key], *ties]
+    parted = rows.select(F.struct(*kept).alias("row"), shard.alias("shard")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The upper bits of a place are the number of the part, the lower ones count its rows.
+    placed = saved(parted.withColumn("place", F.monotonically_increasing_id()).withColumn("part", F.shiftright("place", 33)), "shards")
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("shard", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    shifts = parts.select("shard", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return (placed.join(F.broadcast(shifts), ["shard", "part"])  # one row for each part
+            .select("row.*", "shard", (F.col("place") + F.col("shift")).alias("slot")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -22,6 +23,7 @@ from hiresight.llm import (
     pii,
     quality_classifier,
     quality_rules,
+    queries,
     sharding,
     simhash,
     toxicity,
@@ -165,10 +167,19 @@ def test_patterns_cover_demand_with_few_sequences():
     assert sum(n for _, n in used) <= 32  # 460 units need 31
 
 
+def test_shard_rows_keep_any_column(spark):
+    rows = spark.createDataFrame([(i % 50, 1, i, "x", 7, {"a": i}) for i in range(500)],
+                                 "key bigint, size int, place bigint, part string, shard int, row map<string,int>")
+    found = sharding.shard_by_bytes(rows, "key", "size", shards=3)
+    assert found.columns == ["key", "size", "place", "part", "row", "shard", "slot"]
+    got = sorted(found.collect(), key=lambda r: (r.shard, r.slot))
+    assert [(r.key, r.place) for r in got] == sorted((i % 50, i) for i in range(500)) and all(r.row == {"a": r.place} for r in got)
+
+
 def test_shards_hold_equal_bytes(spark, empty):
     rows = spark.createDataFrame([(i, "copy" if i % 3 == 0 else f"text {i}") for i in range(4000)], "doc_id bigint, text string")
     keyed = rows.select("doc_id", sharding.shard_key(rows.text, rows.doc_id).alias("key")).selectExpr("*", "10L as size")
-    found = sharding.shard_by_bytes(keyed, "key", "size", range_bytes=2000).toPandas()
+    found = sharding.shard_by_bytes(keyed, "key", "size").toPandas()
     assert found.groupby("shard").size().between(498, 502).all() and len(found) == 4000
     assert all(sorted(s.slot) == list(range(len(s))) for _, s in found.groupby("shard"))
     none = empty.select("doc_id", sharding.shard_key(empty.text, empty.doc_id).alias("key")).selectExpr("*", "10L as size")
@@ -240,12 +251,33 @@ def test_identifiers_that_fill_their_own_context(spark):
 
 
 def test_sketches_recover_differences(spark):
-    texts = [("\n".join(map(str, range(n))), "\n".join(map(str, range(k, n + k)))) for n, k in ((1, 0), (5, 2), (60, 3), (300, 300))]
+    texts = [("\n".join(map(str, range(n))), "\n".join(map(str, range(k, n + k)))) for n, k in ((1, 0), (5, 2), (60, 3), (300, 300), (200, 50))]
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id bigint, a string, b string")
     keys = rows.select("doc_id", *(fingerprints.paragraph_keys(rows[c]).alias(c) for c in "ab"))
-    pairs = keys.selectExpr("doc_id", "concat(a, b) AS keys").join(keys.select("doc_id", fingerprints.subtract(
+    pairs = keys.selectExpr("doc_id", "a AS old", "b AS new").join(keys.select("doc_id", fingerprints.subtract(
         fingerprints.sketch(keys.a), fingerprints.sketch(keys.b)).alias("cells")), "doc_id")
-    assert {tuple(r) for r in fingerprints.count_differences(pairs, ["doc_id"]).collect()} == {(0, 0), (1, 4), (2, 6), (3, 600)}
+    lines = spark.createDataFrame([(str(i),) for i in range(600)], "line string")
+    line_of = {r[0][0]: r[1] for r in lines.select(fingerprints.paragraph_keys(lines.line), "line").collect()}
+    found = sorted((r.doc_id, line_of[r.paragraph], r.added) for r in fingerprints.find_differences(pairs, ["doc_id"]).collect())
+    assert found == sorted((i, line, added) for i, (a, b) in enumerate(texts) for added, new, old in ((False, a, b), (True, b, a))
+                           for line in set(new.split("\n")) - set(old.split("\n")))
+
+
+def test_version_likeness_counts_differing_paragraphs(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/odd"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    order = sorted(texts, reverse=True)
+    found = {r.doc_id: r for r in queries.version_fingerprints(spark, folder).collect()}
+    assert found.keys() == texts.keys()
+
+    def alike(a: str, b: str) -> float:
+        a, b = set(a.split("\n")), set(b.split("\n"))
+        return 1 - len(a ^ b) / (len(a) + len(b))
+    for i, doc in enumerate(order):
+        text, following = texts[doc], texts[order[(i + 1) % len(order)]]
+        edited = text[:len(text) - len(text) // 2] + following[:len(text) // 2]
+        assert found[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert found[doc].near_edited == pytest.approx(alike(text, edited)) and found[doc].near_next == pytest.approx(alike(text, following))
 
 
 def test_next_text_wraps_around(spark, empty):
