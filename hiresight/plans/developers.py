@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiresight.operators import ingest, quality, scoring
-from hiresight.session import job_dir
+from hiresight.operators import ingest, profile_history, quality, scoring, similarity
+from hiresight.session import job_dir, run_dir
 from hiresight.sources import storage
 from hiresight.sources.tables import read_table
 
@@ -164,3 +164,22 @@ def upsert_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """API requests of each account's latest run that failed and must be sent again."""
     return ingest.refetch_queue(*_responses(spark, data_dir))
+
+
+def similar_developers(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """For each of the 100 best-scored accounts, the ten accounts with the most similar language mix."""
+    profiles, repos, languages = developer_tables(spark, data_dir)
+    scores = scoring.developer_scores(profiles, repos, languages, as_of)
+    return similarity.similar_accounts(scoring.language_totals(languages), scores, scoring.top_developers(scores))
+
+
+def keep_profile_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of each developer profile with its period of validity.
+
+    Extends the history published under ``output_dir``, or starts one from the profile store ``dev_profiles``.
+    Without ``output_dir``, a new history is written to a folder of its own.
+    """
+    out = f"{output_dir or run_dir(spark, 'profile_history')}/profile_history"
+    history = (profile_history.start_history(read_table(spark, data_dir, "dev_profiles")) if storage.current_version(spark, out) is None
+               else storage.read_published(spark, out))
+    return storage.publish_and_read(profile_history.extend_history(history, read_table(spark, data_dir, "profile_responses")), out)
