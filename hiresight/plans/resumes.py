@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hiresight.functions.text import candidate_name, first_email
+from hiresight.functions.text import candidate_name, first_email, text_lines
 from hiresight.operators import screening
 from hiresight.session import run_dir
 from hiresight.sources import resumes as files
+from hiresight.sources import storage
 from hiresight.sources.csv_export import read_csv, write_csv
 from hiresight.sources.tables import read_table
 
@@ -166,3 +167,14 @@ def screen_stored_folder(spark: SparkSession, folder: str, output_dir: str) -> D
     write_ranking(ranked, output_dir)
     return ranked.select("rank", "file", "name", "email", "match_score", "max_score", "match_pct",
                          *screening.record_list_columns())
+
+
+def publish_resume_texts(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Publish ``resume_texts``: the lines of every resume in a folder on storage, or of the one file at ``path``.
+
+    ``file``, ``readable`` (false for PDFs that are not complete) and ``lines`` (NULL if not readable). Empty
+    files and names starting with '.' or '_' are rows like any other.
+    """
+    texts = files.screened_texts(files.read_stored_resumes(spark, path))
+    lines = texts.select("file", F.col("error").isNull().alias("readable"), text_lines(F.col("text")).alias("lines"))
+    return storage.publish_and_read(lines, f"{output_dir or run_dir(spark, 'resume_texts')}/resume_texts")

@@ -12,6 +12,7 @@ texts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -61,10 +62,15 @@ def scan_resume_files(files: DataFrame, folder: str = DROP_FOLDER) -> DataFrame:
     return list_resume_files(files, folder).select("file", "path", "length")
 
 
+def storage_place(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the place there. Names are plain, as Spark takes them, not URI-escaped."""
+    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+
+
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch["path"].to_pylist():
-            system, place = fs.FileSystem.from_uri(path)
+            system, place = storage_place(path)
             found = system.get_file_info(place)
             if found.type == fs.FileType.Directory:
                 inside = system.get_file_info(fs.FileSelector(place))
@@ -73,10 +79,11 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 files = [(path, found)]
             else:
                 raise FileNotFoundError(path)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([name for name, _ in files], pa.string()),
-                pa.array([f.mtime for _, f in files], pa.timestamp("us", "UTC")),
-                pa.array([f.size for _, f in files], pa.int64())], ["path", "modified_at", "length"])
+            for part in (files[i:i + 10_000] for i in range(0, len(files), 10_000)):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([name for name, _ in part], pa.string()),
+                    pa.array([f.mtime for _, f in part], pa.timestamp("us", "UTC")),
+                    pa.array([f.size for _, f in part], pa.int64())], ["path", "modified_at", "length"])
 
 
 def list_stored_files(spark: SparkSession, path: str) -> DataFrame:
@@ -91,7 +98,7 @@ def list_stored_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_contents(paths: pa.Array) -> pa.Array:
     def content(path: str) -> bytes:
-        system, place = fs.FileSystem.from_uri(path)
+        system, place = storage_place(path)
         with system.open_input_stream(place) as file:
             return file.read()
     return pa.array(map(content, paths.to_pylist()), pa.binary())
@@ -107,6 +114,18 @@ def read_resume_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_contents(list_resume_files(list_stored_files(spark, folder), folder))
 
 
+def read_stored_resumes(spark: SparkSession, path: str) -> DataFrame:
+    """The supported files directly in a folder on storage, or the one file at ``path`` whatever its extension.
+
+    Has ``file`` (base name), ``ext`` and ``content``. A single file without a known extension counts as text.
+    """
+    name = F.substring_index("path", "/", -1)
+    known = file_extension(name).isin(PDF_EXTENSION, *TEXT_EXTENSIONS)
+    is_pdf = F.lower(name).endswith(f".{PDF_EXTENSION}")
+    listed = list_stored_files(spark, path).where(known | (F.col("path") == path))
+    return read_contents(listed).select(name.alias("file"), F.when(is_pdf, PDF_EXTENSION).otherwise(TEXT_EXTENSIONS[0]).alias("ext"), "content")
+
+
 def decode_utf8(content: Column) -> Column:
     """Bytes -> text as UTF-8, dropping every ill-formed byte sequence, then
     turning CR LF and lone CR into LF. A byte-order mark is kept.
