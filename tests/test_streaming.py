@@ -214,3 +214,22 @@ def test_each_stall_is_notified_once_and_withdrawn_when_disproved(spark):
     assert sorted(notices) == [(10, 0, 0, False), (10, 0, 0, True), (10, 30, 1, True),
                                (11, 0, 0, False), (11, 0, 0, True), (11, 0, 1, True)]
     assert {(r.candidate_id, r.stage_order) for r in stalled.standing_alerts(spark, work).collect()} == {(10, 1), (11, 1)}
+
+
+def _table_of_parts(source: str, table: str) -> str:
+    """A landing folder in which ``table`` of the folder ``source`` is a folder of two part files."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    rows = pq.read_table(f"{source}/{table}.parquet")
+    os.mkdir(f"{landing}/{table}.parquet")
+    for i, part in enumerate((rows.slice(0, len(rows) // 2), rows.slice(len(rows) // 2))):
+        pq.write_table(part, f"{landing}/{table}.parquet/part-{i}.parquet")
+    return landing
+
+
+def test_funnel_counts_of_a_log_in_part_files(spark, tmp_path):
+    _log_file(str(tmp_path), "all", [r for rows in BATCHES for r in rows])
+    (tmp_path / "stage_transitions_all.parquet").rename(tmp_path / "stage_transitions.parquet")
+    landing = _table_of_parts(str(tmp_path), "stage_transitions")
+    pq.write_table(pa.table({"id": pa.array(range(10), pa.int64())}), f"{landing}/candidates.parquet")
+    found = [tuple(r) for r in funnel.stream_funnel_conversion(spark, landing).collect()]
+    assert sorted(found) == [("Applied", 4, 40.0), ("Screened", 1, 10.0), ("applied ", 1, 10.0)]
