@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from hiresight import schemas
+from hiresight.plans import resumes as resume_jobs
 from hiresight.sources import storage
-from hiresight.streaming import developers, funnel, stalled
+from hiresight.streaming import developers, funnel, resumes, stalled
 from hiresight.streaming.common import stream_table
 from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
@@ -233,3 +234,12 @@ def test_funnel_counts_of_a_log_in_part_files(spark, tmp_path):
     pq.write_table(pa.table({"id": pa.array(range(10), pa.int64())}), f"{landing}/candidates.parquet")
     found = [tuple(r) for r in funnel.stream_funnel_conversion(spark, landing).collect()]
     assert sorted(found) == [("Applied", 4, 40.0), ("Screened", 1, 10.0), ("applied ", 1, 10.0)]
+
+
+def test_screening_of_a_listing_in_part_files(spark, tmp_path):
+    files = [(f"/landing/resumes/{name}", T1, len(text), text) for name, text in (
+        ("a.txt", b"Ada Example\nada@example.org\nSQL and Excel"), ("b.md", b""), ("c.pdf", b"not a PDF"), ("d.exe", b"SQL"))]  # made up for the test
+    pq.write_table(pa.table(dict(zip(("path", "modified_at", "length", "content"), map(list, zip(*files))))), tmp_path / "resume_files.parquet")
+    found = resumes.stream_resume_screening(spark, _table_of_parts(str(tmp_path), "resume_files")).orderBy("file").collect()
+    assert [r.file for r in found] == ["a.txt", "b.md", "c.pdf"]
+    assert found == resume_jobs.screen_resumes(spark, str(tmp_path)).select(*found[0].__fields__).orderBy("file").collect()
