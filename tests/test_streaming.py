@@ -243,3 +243,12 @@ def test_screening_of_a_listing_in_part_files(spark, tmp_path):
     found = resumes.stream_resume_screening(spark, _table_of_parts(str(tmp_path), "resume_files")).orderBy("file").collect()
     assert [r.file for r in found] == ["a.txt", "b.md", "c.pdf"]
     assert found == resume_jobs.screen_resumes(spark, str(tmp_path)).select(*found[0].__fields__).orderBy("file").collect()
+
+
+def test_stage_entries_of_a_log_in_part_files(spark, tmp_path):
+    _log_file(str(tmp_path), "all", [r for rows in BATCHES for r in rows])
+    (tmp_path / "stage_transitions_all.parquet").rename(tmp_path / "stage_transitions.parquet")
+    landing = _table_of_parts(str(tmp_path), "stage_transitions")
+    _log_file(landing, "late", LATE)  # a later load, as a single file
+    found = funnel.stream_stage_entries(spark, landing).collect()
+    assert {(r.entered_date, r.stage_order, r.stage_name): r.entries for r in found} == _expected([*BATCHES, LATE])
