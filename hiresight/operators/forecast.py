@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 WEEKS = 4
 LONGEST_WAIT = 60  # days; applicants who wait longer are rarely hired and count through the usual number of hires
 _HIRED_ORDER = 6
+_LAST_DATE = 2**31 - 1
 
 
 def _per_week(counts: list[Column]) -> Column:
@@ -37,24 +37,28 @@ def forecast_hires(log: DataFrame, applicants: DataFrame, as_of: dt.date, snapsh
              .where((F.col("stage_order") == _HIRED_ORDER) | (entered >= days[-1] - LONGEST_WAIT))
              .select(F.col("candidate_id").alias("id"), "stage_order", entered.alias("entered"),
                      F.floor(F.unix_seconds("recorded_at") / 86400).alias("recorded")).distinct()
+             # A stated number, so that partitions are never merged: these rows need many times their shuffled size in memory.
+             .repartition(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
              .join(applicants.select("id", department), "id"))
     hires = known.where(F.col("stage_order") == _HIRED_ORDER).groupBy("id", "department").agg(F.min("entered").alias("hired"))
 
-    def snapshot_days(seen: Callable[[Column], Column]) -> Column:
-        return F.explode(F.filter(F.array(*map(F.lit, days)), lambda day: seen(day))).alias("day")
-    waiting = (known.select("id", "department", "stage_order", "entered", snapshot_days(
-                   lambda day: (F.col("recorded") < day) & (F.col("entered") >= day - LONGEST_WAIT)))
-               .groupBy("id", "department", "day").agg(F.max(F.struct("stage_order", (-F.col("entered")).alias("earliest"))).alias("last"))
-               .where(F.col("last.stage_order") < _HIRED_ORDER)
-               .select("id", "department", "day", F.col("last.stage_order").alias("stage"), (F.col("day") + F.col("last.earliest")).alias("waited")))
+    # The highest stage and its earliest date as one number a day: an applicant stays one small row until the days are summed up.
+    reached = F.shiftleft(F.col("stage_order").cast("bigint"), 32) + (F.lit(_LAST_DATE).cast("bigint") - F.col("entered"))
+    by_day = known.groupBy("id", "department").agg(F.array(*(
+        F.max(F.when((F.col("recorded") < day) & (F.col("entered") >= day - LONGEST_WAIT), reached)) for day in days)).alias("reached"))
+    stage = F.shiftright("last", 32).cast("int")
+    waiting = (by_day.join(hires.select("id", "hired"), "id", "left").select("department", "hired", F.posexplode("reached").alias("nth", "last"))
+               .where(stage < _HIRED_ORDER).withColumn("day", F.get(F.array(*map(F.lit, days)), F.col("nth")))
+               .select("department", "hired", "day", stage.alias("stage"),
+                       (F.col("day") - (_LAST_DATE - F.col("last").bitwiseAND(F.lit(2**32 - 1)))).alias("waited")))
     past, week = F.col("day") < today, F.floor((F.col("hired") - F.col("day")) / 7) + 1
-    now_and_then = (waiting.join(hires.select("id", "hired"), "id", "left").groupBy("department", "stage", "waited")
+    now_and_then = (waiting.groupBy("department", "stage", "waited")
                     .agg(F.count_if(~past).alias("now"), F.count_if(past).alias("then"),
                          *(F.count_if(past & (week == w)).alias(f"hired_{w}") for w in range(1, WEEKS + 1))))
     more = F.col("now") / F.col("then") - 1 / snapshots
     corrections = now_and_then.where("then > 0").select("department", _per_week([F.col(f"hired_{w}") * more for w in range(1, WEEKS + 1)]).alias("w"))
-    usual = (hires.select("department", "hired", snapshot_days(
-                 lambda day: (day < today) & (F.col("hired") >= day) & (F.col("hired") < day + 7 * WEEKS)))
+    followed = F.filter(F.array(*map(F.lit, days)), lambda day: (day < today) & (F.col("hired") >= day) & (F.col("hired") < day + 7 * WEEKS))
+    usual = (hires.select("department", "hired", F.explode(followed).alias("day"))
              .groupBy("department").agg(*(F.count_if(week == w).alias(f"hired_{w}") for w in range(1, WEEKS + 1)))
              .select("department", _per_week([F.col(f"hired_{w}") / snapshots for w in range(1, WEEKS + 1)]).alias("w")))
     every = applicants.select(department).distinct().select("department", _per_week([F.lit(0)] * WEEKS).alias("w"))

@@ -43,6 +43,12 @@ def test_forecast_of_an_empty_log(spark):
         ("legal", w, 0.0) for w in range(1, 5)]
 
 
+def test_forecast_sorts_no_rows_to_sum_them_up(spark):
+    people = spark.createDataFrame([(1, "Legal")], "id bigint, department string")
+    plan = forecast.forecast_hires(spark.createDataFrame([_entry(1, 1, -3)], LOG), people, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_forecast_beats_the_recent_average(spark):
     folder = os.path.join(data_root(), "sf0.1")
     log, people = read_table(spark, folder, "stage_transitions"), read_table(spark, folder, "candidates")
