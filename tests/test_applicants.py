@@ -141,6 +141,22 @@ def test_shortlists_of_signs_and_phrases(spark):
     assert found.columns == ["role", "rank", "file", "match_score", "match_pct"]
 
 
+def test_phrases_are_looked_up_without_a_shuffle(spark, monkeypatch):
+    texts = spark.createDataFrame([("a", "SQL and C++"), ("b", "none")], "file string, text string")
+    skills = spark.createDataFrame([("sql",), ("c++",), ("c",)], "skill string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the size of the list were unknown
+    try:
+        few = shortlist.skill_hits(texts, skills)
+        assert "SortMergeJoin" not in few._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(shortlist, "BROADCAST_SKILLS", 2)
+        many = shortlist.skill_hits(texts, skills)
+        assert "SortMergeJoin" in many._jdf.queryExecution().executedPlan().toString()
+        assert few.collect() == many.collect() == [("a", ["c", "c++", "sql"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_shortlists_of_all_roles(spark, odd_dir):
     texts = resumes.readable_texts(spark, odd_dir)
     openings = shortlist.hired_openings(read_table(spark, odd_dir, "candidates"))
