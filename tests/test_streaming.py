@@ -252,3 +252,12 @@ def test_stage_entries_of_a_log_in_part_files(spark, tmp_path):
     _log_file(landing, "late", LATE)  # a later load, as a single file
     found = funnel.stream_stage_entries(spark, landing).collect()
     assert {(r.entered_date, r.stage_order, r.stage_name): r.entries for r in found} == _expected([*BATCHES, LATE])
+
+
+def test_screening_of_a_listing_in_partition_folders(spark, tmp_path):
+    for day, name in enumerate(("a.txt", "b.md")):
+        os.makedirs(tmp_path / f"resume_files.parquet/day={day}")
+        row = {"path": f"/landing/resumes/{name}", "modified_at": T1, "length": 11, "content": b"Ada Example"}  # made up for the test
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"resume_files.parquet/day={day}/part-0.parquet")
+    found = resumes.stream_resume_screening(spark, str(tmp_path)).collect()
+    assert sorted((r.file, r.name) for r in found) == [("a.txt", "Ada Example"), ("b.md", "Ada Example")]
