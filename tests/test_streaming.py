@@ -261,3 +261,15 @@ def test_screening_of_a_listing_in_partition_folders(spark, tmp_path):
         pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"resume_files.parquet/day={day}/part-0.parquet")
     found = resumes.stream_resume_screening(spark, str(tmp_path)).collect()
     assert sorted((r.file, r.name) for r in found) == [("a.txt", "Ada Example"), ("b.md", "Ada Example")]
+
+
+def test_stage_entries_of_a_log_partitioned_by_stage(spark, tmp_path):
+    rows = [r for batch in BATCHES for r in batch]
+    for order in (0, 1):
+        part = tmp_path / f"stage_transitions.parquet/stage_order={order}"
+        part.mkdir(parents=True)
+        _log_file(str(part), "part", [r for r in rows if r[3] == order])
+        file = part / "stage_transitions_part.parquet"
+        pq.write_table(pq.ParquetFile(file).read().drop_columns(["stage_order"]), file)  # kept in the folder's name only
+    found = funnel.stream_stage_entries(spark, str(tmp_path)).collect()
+    assert {(r.entered_date, r.stage_order, r.stage_name): r.entries for r in found} == _expected(BATCHES)
